@@ -1,5 +1,7 @@
 """Reporting periods and which filing owns which day.
 
+A null filer id is one filer of its own: its filings compete with each other.
+
 Forms 460 and 465 each cover a reporting period. Amendments and overlapping
 reports repeat days, so every calendar day of a filer belongs to the newest
 periodic filing covering it. Newer means a later legal filing instant, then a
@@ -112,9 +114,12 @@ def superseded_periods(periods: DataFrame, filer: str = "filer_nid", filing: str
     and joined back, so a heavily repeated period is combined map-side.
     """
     keyed = periods.withColumn("_key", newness(filed_at, sequence, filing))
-    newest = keyed.groupBy(filer, start, end).agg(F.max("_key").alias("_newest"))
+    newest = keyed.groupBy(filer, start, end).agg(F.max("_key").alias("_newest")).select(
+        F.col(filer).alias("_n_filer"), F.col(start).alias("_n_start"), F.col(end).alias("_n_end"), "_newest")
+    same = (F.col(filer).eqNullSafe(F.col("_n_filer")) & F.col(start).eqNullSafe(F.col("_n_start"))
+            & F.col(end).eqNullSafe(F.col("_n_end")))
     return (
-        keyed.join(newest, [filer, start, end], "inner")
+        keyed.join(newest, same, "inner")
         .select(filer, filing, start, end, (F.col("_key") != F.col("_newest")).alias("superseded"))
     )
 
@@ -177,8 +182,12 @@ def _segment_owners(valid: DataFrame, segments: DataFrame, filer: str) -> DataFr
     """Covered segments with the greatest key among the periods covering them."""
     probes = segments.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(_LEVELS - 1)))).withColumn(
         "_block", _shr(F.col("_lo"), F.col("_level")))
+    blocks = _blocks(valid, filer).select(F.col(filer).alias("_b_filer"), F.col("_level").alias("_b_level"),
+                                          F.col("_block").alias("_b_block"), "_key")
+    same = (F.col(filer).eqNullSafe(F.col("_b_filer")) & (F.col("_level") == F.col("_b_level"))
+            & (F.col("_block") == F.col("_b_block")))
     return (
-        probes.join(_blocks(valid, filer), [filer, "_level", "_block"], "inner")
+        probes.join(blocks, same, "inner")
         .groupBy(filer, "_lo", "_hi")
         .agg(F.max("_key").alias("_best"))
     )
@@ -221,8 +230,10 @@ def reporting_gaps(periods: DataFrame, filer: str = "filer_nid", start: str = "f
     """
     valid = _valid_periods(periods, filer, start, end, F.struct(F.lit(True).alias("filing")))
     segments = _segments(valid, filer)
-    covered = _segment_owners(valid, segments, filer)
-    gaps = segments.join(covered, [filer, "_lo", "_hi"], "left_anti")
+    covered = _segment_owners(valid, segments, filer).select(
+        F.col(filer).alias("_c_filer"), F.col("_lo").alias("_c_lo"))
+    same = F.col(filer).eqNullSafe(F.col("_c_filer")) & (F.col("_lo") == F.col("_c_lo"))
+    gaps = segments.join(covered, same, "left_anti")
     return gaps.select(
         F.col(filer),
         _day(F.col("_lo")).alias("gap_start"),
