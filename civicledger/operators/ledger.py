@@ -8,9 +8,9 @@ without lines, survive as null-padded rows.
 Join order keeps the transaction table last and the lookups small: the
 roster, filer and filing side is tiny next to the lines, and the code table
 is joined to the lines first, where Spark broadcasts it from its file size.
-After reconciliation the lines are already hash-partitioned on the filing
-id, so the final join to filings reuses that partitioning rather than
-shuffling the lines again.
+The join of committee filings to lines never has to shuffle the lines when
+the committee side is small (see :func:`build_ledger`); when it is not,
+adaptive execution sort-merges on the filing id and splits a hot filing.
 """
 
 from __future__ import annotations
@@ -30,15 +30,26 @@ from civicledger.schemas import CONTRIBUTION_COLUMNS, EXPENDITURE_COLUMNS, LEDGE
 
 def build_ledger(roster: DataFrame, filers: DataFrame, filings: DataFrame, reconciled: DataFrame,
                  expn_codes: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """31-column ledger from conformed roster rows and reconciled raw lines."""
+    """31-column ledger from conformed roster rows and reconciled raw lines.
+
+    The left join of committee filings to lines is written as its two parts:
+    an inner join, where the small committee side can be broadcast so the
+    lines stream through without a shuffle, plus the committee rows whose
+    filing has no line, found with an anti join against the distinct filing
+    ids of the lines and padded with nulls.
+    """
     lines = reconciled.select(*transaction_columns(settings)).join(code_types(expn_codes), "expn_code", "left")
     committees = (
         conform_roster(roster)
         .join(flatten_filers(filers, settings), "filer_id", "left")
         .join(flatten_filings(filings, settings).withColumnRenamed("form", "filing_form"), "filer_nid", "left")
     )
-    joined = committees.join(lines, "filing_nid", "left").withColumnRenamed("filing_nid", "filing_id")
-    return joined.withColumn(
+    matched = committees.join(lines, "filing_nid", "inner")
+    with_lines = reconciled.select(F.col("filingNid").alias("_with_lines")).distinct()
+    unmatched = committees.join(with_lines, F.col("filing_nid") == F.col("_with_lines"), "left_anti")
+    padding = [F.lit(None).cast(lines.schema[c].dataType).alias(c) for c in lines.columns if c != "filing_nid"]
+    joined = matched.unionByName(unmatched.select(*committees.columns, *padding))
+    return joined.withColumnRenamed("filing_nid", "filing_id").withColumn(
         "filer_name", X.display_name(F.col("jurisdiction"), F.col("filer_name"), F.col("filer_name_local"), settings)
     ).select(*LEDGER_COLUMNS)
 

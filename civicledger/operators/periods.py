@@ -62,9 +62,10 @@ def periodic_filings(filings: DataFrame, settings: Settings = DEFAULT) -> DataFr
         F.col("specificationRef.name").isin(*settings.periodic_forms)
         & _nonempty(meta["legalFilingDate"]) & _nonempty(meta["startDate"]) & _nonempty(meta["endDate"])
     )
+    # Project to flat columns before removing copies, so the deduplication
+    # shuffles narrow rows rather than the nested records.
     return (
         filings.where(complete)
-        .dropDuplicates(["filingNid"])
         .select(
             F.col("filerMeta.filerId").alias("filer_nid"),
             F.col("filingNid").alias("filing_nid"),
@@ -78,6 +79,7 @@ def periodic_filings(filings: DataFrame, settings: Settings = DEFAULT) -> DataFr
             F.try_element_at(strings, F.lit(settings.filing_sos_key)).alias("sos_id"),
             F.col("filerMeta.commonName").alias("committee_name"),
         )
+        .dropDuplicates(["filing_nid"])
         .where(F.col("from_date").isNotNull() & F.col("thru_date").isNotNull())
     )
 
