@@ -90,10 +90,6 @@ def filer_display_name(spark: SparkSession, root: str) -> DataFrame:
         "sos_id", "type", X.display_name(F.col("type"), F.col("candidate"), F.col("filer_name")).alias("filer_name"))
 
 
-def quarantine_incomplete_transactions(spark: SparkSession, root: str) -> DataFrame:
-    return FL.incomplete_transactions(Tables(spark, root).transactions())
-
-
 def skip_listed_filings(spark: SparkSession, root: str, skip: tuple[str, ...] = ()) -> DataFrame:
     return LK.skip_listed_filings(Tables(spark, root).transactions(), skip)
 

@@ -1,0 +1,13 @@
+"""Sinks: published CSV tables with a kept previous version, snapshots, Parquet and JDBC."""
+
+from civicledger.sinks.database import write_jdbc
+from civicledger.sinks.files import (
+    write_csv,
+    write_json_snapshot,
+    write_parquet_by,
+    write_parquet_snapshot,
+)
+from civicledger.sinks.publish import publish_keeping_previous
+
+__all__ = ["write_csv", "write_json_snapshot", "write_parquet_by", "write_parquet_snapshot",
+           "publish_keeping_previous", "write_jdbc"]
