@@ -1,0 +1,7 @@
+"""Structured Streaming: incremental reconciliation, contributions, totals and the filings snapshot."""
+
+from civicledger.streaming.incremental import IncrementalPublisher, Lookups, envelope, start_stream
+from civicledger.streaming.snapshot import FilingSnapshot, start_snapshot_stream
+
+__all__ = ["IncrementalPublisher", "Lookups", "envelope", "start_stream", "FilingSnapshot",
+           "start_snapshot_stream"]
