@@ -242,3 +242,21 @@ def reporting_gaps(periods: DataFrame, filer: str = "filer_nid", start: str = "f
         _day(F.col("_hi")).alias("gap_end"),
         (F.col("_hi") - F.col("_lo") + 1).cast("int").alias("days"),
     )
+
+
+def filing_deadline_compliance(periods: DataFrame, deadlines: DataFrame, filed_on: str = "filed_on") -> DataFrame:
+    """Each periodic filing with the deadline of its reporting period and the days it was filed late.
+
+    The deadline is the earliest calendar deadline whose reporting period ends
+    on the filing's end date (the calendar repeats rows across elections);
+    filings whose period end is not in the calendar get no deadline.
+    """
+    by_end = deadlines.groupBy(F.col("report_period_end").alias("_end")).agg(
+        F.min("filing_deadline").alias("deadline"))
+    joined = periods.join(by_end, F.col("thru_date") == F.col("_end"), "left")
+    late = F.datediff(F.col(filed_on), F.col("deadline"))
+    return joined.select(
+        "filer_nid", "filing_nid", "thru_date", "deadline", F.col(filed_on).alias("filed_on"),
+        F.when(F.col("deadline").isNotNull(), F.greatest(late, F.lit(0))).alias("days_late"),
+        F.when(F.col("deadline").isNotNull(), late <= 0).alias("on_time"),
+    )

@@ -42,6 +42,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to storage every executor can reach")
         root = tempfile.mkdtemp(prefix="civicledger-checkpoints-")
         sc.setCheckpointDir(root)
     elif not sc.getCheckpointDir():

@@ -132,3 +132,19 @@ def test_exempt_lines_stay(spark):
     f = frames(spark, filings=filings, lines=lines)
     kept = sorted(r.transaction.tranId for r in R.reconcile_transactions(f["transactions"], f["filings"]).collect())
     assert kept == ["e", "s", "u", "x"]
+
+
+def test_one_filer_with_thousands_of_filings(spark):
+    # A single committee holding most filings: overlapping amendments of the same few periods.
+    rng = random.Random(3)
+    periods = []
+    for i in range(3000):
+        start = BASE + dt.timedelta(days=rng.choice([0, 31, 60, 91, 121, 152]) + rng.randint(0, 3))
+        periods.append({"filer": "HOT", "nid": f"H{i:05d}", "start": start,
+                        "end": start + dt.timedelta(days=rng.randint(20, 120)),
+                        "filed": (BASE + dt.timedelta(days=rng.randint(150, 900))).isoformat(),
+                        "seq": rng.randint(0, 3)})
+    periods += random_periods(random.Random(4), filers=20, per_filer=5)
+    _, runs = spark_runs(spark, periods)
+    got = sorted(((r.filer_nid, r.filing_nid, r.lo, r.hi) for r in runs.collect()), key=order)
+    assert got == model_runs(periods)
