@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from civicledger import functions as X
 from civicledger.config import DEFAULT, Settings
 from civicledger.operators.flatten import conform_roster, flatten_filers, flatten_filings, transaction_columns
-from civicledger.operators.lookups import code_types, last_filing_deadline
+from civicledger.operators.lookups import code_types, last_filing_deadline, skip_listed_filings
 from civicledger.operators.reconcile import reconcile_transactions
 from civicledger.schemas import CONTRIBUTION_COLUMNS, EXPENDITURE_COLUMNS, LEDGER_COLUMNS
 
@@ -56,8 +56,8 @@ def build_ledger(roster: DataFrame, filers: DataFrame, filings: DataFrame, recon
 
 def ledger_from_raw(roster: DataFrame, filers: DataFrame, filings: DataFrame, transactions: DataFrame,
                     expn_codes: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Reconcile raw lines against the raw filings, then build the ledger."""
-    reconciled = reconcile_transactions(transactions, filings, settings)
+    """Leave out skip-listed filings, reconcile raw lines against the raw filings, then build the ledger."""
+    reconciled = reconcile_transactions(skip_listed_filings(transactions, settings.skip_filings), filings, settings)
     return build_ledger(roster, filers, filings, reconciled, expn_codes, settings)
 
 

@@ -105,6 +105,7 @@ def records_key(envelope: dict) -> str:
 
 
 def make_transport(options: dict):
+    options = {k.lower(): v for k, v in options.items()}
     if options.get("transport", "saved") == "http":
         return HttpTransport(options["base"], options.get("user"), options.get("password"),
                              float(options.get("timeout", 7)), int(options.get("retries", 5)),
@@ -119,7 +120,8 @@ class _Page(InputPartition):
 
 class DisclosurePagesReader(DataSourceReader):
     def __init__(self, options: dict):
-        self.options = dict(options)
+        # Spark hands options over with lower-cased keys.
+        self.options = {k.lower(): v for k, v in dict(options).items()}
         self.form: str | None = self.options.get("form")
 
     def pushFilters(self, filters):
@@ -151,7 +153,7 @@ class DisclosurePagesReader(DataSourceReader):
         else:
             pages = max(1, math.ceil(int(first.get("totalCount", 0)) / limit)) if first.get("hasNextPage", True) \
                 else 1
-        cap = int(self.options.get("maxPages", 0))
+        cap = int(self.options.get("maxpages", 0))
         if cap > 0:
             pages = min(pages, cap)
         return [_Page(p * limit, p) for p in range(pages)]
@@ -210,7 +212,7 @@ def fetch_by_key(keys: DataFrame, key: str, collection: str, schema: T.StructTyp
     Keys are de-duplicated first and spread over ``concurrency`` tasks, which
     bounds the number of concurrent requests to the service.
     """
-    opts = dict(options)
+    opts = {k.lower(): v for k, v in options.items()}
     limit = int(opts.get("limit", 1000))
 
     def fetch(batches):

@@ -106,3 +106,11 @@ def test_expenditures(case):
 def test_no_deadline_keeps_every_late_filing(case):
     rows = L.late_contributions(_ledger(case), case["deadlines"], D(2024, 1, 1)).collect()
     assert sorted(r.filing_id for r in rows) == ["G", "H", "I"]
+
+
+def test_skip_list_leaves_out_filings(case):
+    from civicledger.config import Settings
+    settings = Settings(skip_filings=("D",))
+    rows = L.ledger_from_raw(case["roster"], case["filers"], case["filings"], case["transactions"], case["codes"],
+                             settings).collect()
+    assert [r.tran_id for r in rows if r.filing_id == "D"] == [None]
