@@ -100,11 +100,33 @@ def _newest_first(filed_at: str, sequence: str, filing: str) -> list[Column]:
     return [F.col(filed_at).desc_nulls_last(), F.col(sequence).desc_nulls_last(), F.col(filing).desc_nulls_last()]
 
 
+def ranked_within(df: DataFrame, group: str, order: list[Column], partitions: int | None = None) -> DataFrame:
+    """Add ``_rank``: 1, 2, ... within ``group`` in ``order``, exactly, without one task per group.
+
+    Rows are range-partitioned on ``(group, order)``, so a very large group
+    spans several partitions. Rows are numbered within each (partition, group)
+    piece, and each piece is offset by the sizes of the group's earlier
+    pieces: a small table of at most one row per partition and group.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = df.repartitionByRange(n, F.col(group).asc_nulls_first(), *order).withColumn(
+        "_piece", F.spark_partition_id())
+    local = pieces.withColumn("_local", F.row_number().over(Window.partitionBy("_piece", group).orderBy(*order)))
+    sizes = local.groupBy("_piece", group).agg(F.count(F.lit(1)).alias("_size"))
+    before = F.sum("_size").over(Window.partitionBy(group).orderBy("_piece").rowsBetween(
+        Window.unboundedPreceding, -1))
+    offsets = sizes.withColumn("_offset", F.coalesce(before, F.lit(0))).select(
+        F.col("_piece").alias("_o_piece"), F.col(group).alias("_o_group"), "_offset")
+    joined = local.join(offsets, (F.col("_piece") == F.col("_o_piece")) & F.col(group).eqNullSafe(F.col("_o_group")))
+    return joined.withColumn("_rank", (F.col("_offset") + F.col("_local")).cast("int")).drop(
+        "_piece", "_local", "_o_piece", "_o_group", "_offset")
+
+
 def filing_priority(periods: DataFrame, filer: str = "filer_nid", filing: str = "filing_nid",
                     filed_at: str = "filed_at", sequence: str = "amendment_sequence") -> DataFrame:
-    """Rank of each filing among its filer's periodic filings; 1 is the newest."""
-    w = Window.partitionBy(filer).orderBy(*_newest_first(filed_at, sequence, filing))
-    return periods.select(filer, filing, F.row_number().over(w).alias("priority"))
+    """Rank of each filing among its filer's periodic filings; 1 is the newest, no ties."""
+    ranked = ranked_within(periods, filer, _newest_first(filed_at, sequence, filing))
+    return ranked.select(filer, filing, F.col("_rank").alias("priority"))
 
 
 def superseded_periods(periods: DataFrame, filer: str = "filer_nid", filing: str = "filing_nid",

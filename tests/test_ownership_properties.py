@@ -148,3 +148,17 @@ def test_one_filer_with_thousands_of_filings(spark):
     _, runs = spark_runs(spark, periods)
     got = sorted(((r.filer_nid, r.filing_nid, r.lo, r.hi) for r in runs.collect()), key=order)
     assert got == model_runs(periods)
+
+
+def test_ranking_splits_a_hot_filer_and_stays_exact(spark):
+    from pyspark.sql import Window
+    rows = [("HOT" if i % 10 else f"N{i % 7}", f"F{i:05d}", i % 97) for i in range(5000)] + [(None, "X1", 3),
+                                                                                            (None, "X2", 3)]
+    df = spark.createDataFrame(rows, "filer string, filing string, score int")
+    order = [F.col("score").desc(), F.col("filing").desc()]
+    got = P.ranked_within(df, "filer", order, partitions=8)
+    pieces = df.repartitionByRange(8, F.col("filer").asc_nulls_first(), *order).where(F.col("filer") == "HOT").select(
+        F.spark_partition_id()).distinct().count()
+    assert pieces > 1
+    expected = df.withColumn("_rank", F.row_number().over(Window.partitionBy("filer").orderBy(*order)))
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
