@@ -193,11 +193,7 @@ def _segments(valid: DataFrame, filer: str) -> DataFrame:
     Boundaries are reduced to distinct days first, so one filer yields at most
     two rows per distinct day whatever its number of filings.
     """
-    bounds = (
-        valid.select(filer, F.col("_a").alias("_lo"))
-        .unionByName(valid.select(filer, (F.col("_b") + 1).alias("_lo")))
-        .distinct()
-    )
+    bounds = valid.select(filer, F.explode(F.array(F.col("_a"), F.col("_b") + 1)).alias("_lo")).distinct()
     by_filer = Window.partitionBy(filer).orderBy("_lo")
     return bounds.withColumn("_hi", F.lead("_lo").over(by_filer) - 1).where(F.col("_hi").isNotNull())
 
