@@ -88,9 +88,20 @@ def daily_contribution_series(contributions: DataFrame) -> DataFrame:
     return daily.withColumn("running_amount", running.cast(MONEY))
 
 
+# Characters whose Unicode full case folding is not their lower case: sharp s,
+# capital sharp s, final sigma and the Latin ligatures.
+FULL_FOLDINGS = (
+    ("ß", "ss"), ("ẞ", "ss"), ("ς", "σ"), ("ﬀ", "ff"), ("ﬁ", "fi"), ("ﬂ", "fl"), ("ﬃ", "ffi"), ("ﬄ", "ffl"),
+    ("ﬅ", "st"), ("ﬆ", "st"),
+)
+
+
 def casefold(c: Column) -> Column:
-    """Case folding close to Unicode full folding (``ß`` becomes ``ss``)."""
-    return F.lower(F.upper(c))
+    """Unicode case folding as Python's ``str.casefold`` does it for names."""
+    folded = F.lower(c)
+    for source, target in FULL_FOLDINGS:
+        folded = F.replace(folded, F.lit(source), F.lit(target))
+    return folded
 
 
 def contributor_key(name: Column) -> Column:
