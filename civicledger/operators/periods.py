@@ -1,12 +1,11 @@
 """Reporting periods and which filing owns which day.
 
-A null filer id is one filer of its own: its filings compete with each other.
-
 Forms 460 and 465 each cover a reporting period. Amendments and overlapping
 reports repeat days, so every calendar day of a filer belongs to the newest
 periodic filing covering it. Newer means a later legal filing instant, then a
 higher amendment number, then a higher filing id (text order); nulls are
-oldest.
+oldest. A null filer id is one filer of its own: its filings compete with
+each other.
 
 Ownership is computed without any range join and without putting a filer's
 filings in one task:
