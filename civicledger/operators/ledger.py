@@ -83,6 +83,13 @@ def late_contributions(ledger: DataFrame, deadlines: DataFrame, as_of: date,
     return ledger.where(is_late_contribution(cutoff, settings)).select(*CONTRIBUTION_COLUMNS)
 
 
+def contribution_copies(cutoff: Column, settings: Settings = DEFAULT) -> Column:
+    """How many times a ledger row appears among the contributions: 0, 1, or 2 if regular and late."""
+    regular = F.coalesce(is_regular_contribution(settings), F.lit(False)).cast("int")
+    late = F.coalesce(is_late_contribution(cutoff, settings), F.lit(False)).cast("int")
+    return regular + late
+
+
 def contributions(ledger: DataFrame, deadlines: DataFrame, as_of: date, settings: Settings = DEFAULT) -> DataFrame:
     """Regular plus late contributions as one multiset, in the published column order.
 
@@ -90,13 +97,11 @@ def contributions(ledger: DataFrame, deadlines: DataFrame, as_of: date, settings
     per branch it qualifies for, so a row that is both regular and late
     appears twice, as the union of the two lists would have it.
     """
-    cutoff = last_filing_deadline(deadlines, as_of)
-    regular = is_regular_contribution(settings)
-    late = is_late_contribution(cutoff, settings)
-    copies = F.coalesce(regular, F.lit(False)).cast("int") + F.coalesce(late, F.lit(False)).cast("int")
+    copies = contribution_copies(last_filing_deadline(deadlines, as_of), settings)
     return (
-        ledger.where(regular | late)
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies)))
+        ledger.withColumn("_copies", copies)
+        .where(F.col("_copies") > 0)
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.col("_copies"))))
         .select(*CONTRIBUTION_COLUMNS)
     )
 

@@ -23,29 +23,29 @@ class Tables:
         self.spark = spark
         self.root = root
 
-    def _read(self, name: str) -> DataFrame:
+    def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
     def filings(self) -> DataFrame:
-        return self._read("v2_filings")
+        return self.read("v2_filings")
 
     def transactions(self) -> DataFrame:
-        return self._read("v2_transactions")
+        return self.read("v2_transactions")
 
     def filers(self) -> DataFrame:
-        return self._read("v2_filers")
+        return self.read("v2_filers")
 
     def roster(self) -> DataFrame:
-        return self._read("roster")
+        return self.read("roster")
 
     def expn_codes(self) -> DataFrame:
-        return self._read("expn_codes")
+        return self.read("expn_codes")
 
     def deadlines(self) -> DataFrame:
-        return self._read("deadlines")
+        return self.read("deadlines")
 
     def v1_filings(self) -> DataFrame:
-        return self._read("v1_filings")
+        return self.read("v1_filings")
 
     def v1_transactions(self) -> DataFrame:
-        return self._read("v1_transactions")
+        return self.read("v1_transactions")
