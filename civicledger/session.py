@@ -24,6 +24,24 @@ RECOMMENDED_CONF = {
 }
 
 
+def sized_conf(input_bytes: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Partition settings for an input of ``input_bytes``.
+
+    Scans are split into ``target_partition_bytes`` pieces and the initial
+    shuffle has about one partition per piece of input; adaptive execution then
+    coalesces small partitions and splits skewed ones towards the same size.
+    For 100 TB of transaction lines this gives about 400,000 shuffle
+    partitions of 256 MiB, each well inside an executor's memory.
+    """
+    partitions = max(200, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "civicledger",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create or get a session with the recommended settings applied."""
