@@ -105,8 +105,14 @@ def records_key(envelope: dict) -> str:
 
 
 def make_transport(options: dict):
+    """``transport`` is ``saved`` (default), ``http``, or ``module:Class`` taking the options."""
     options = {k.lower(): v for k, v in options.items()}
-    if options.get("transport", "saved") == "http":
+    kind = options.get("transport", "saved")
+    if ":" in kind:
+        import importlib
+        module, _, cls = kind.partition(":")
+        return getattr(importlib.import_module(module), cls)(options)
+    if kind == "http":
         return HttpTransport(options["base"], options.get("user"), options.get("password"),
                              float(options.get("timeout", 7)), int(options.get("retries", 5)),
                              agency=options.get("agency"))

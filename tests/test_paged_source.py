@@ -78,3 +78,23 @@ def test_child_records_by_key(spark, saved):
     assert sorted((r.key, r.transaction.tranId) for r in got) == [
         ("F1", "Name F1-0"), ("F1", "Name F1-1"), ("F1", "Name F1-2"),
         ("F3", "Name F3-0"), ("F3", "Name F3-1"), ("F3", "Name F3-2")]
+
+
+class FailingDetailsTransport:
+    """Made-up service for the test: pages fail whenever detail parts are asked for."""
+
+    def __init__(self, options):
+        from civicledger.sources.paged import SavedPagesTransport
+        self.saved = SavedPagesTransport(options["base"], int(options.get("limit", 2)))
+
+    def get(self, collection, params):
+        if "parts" in params:
+            raise OSError("details unavailable")
+        return self.saved.get(collection, params)
+
+
+def test_failed_detail_page_is_read_again_without_parts(spark, saved):
+    df = read_collection(spark, saved, "filings", schemas.FILINGS, limit=2, parts="All",
+                         transport="tests.test_paged_source:FailingDetailsTransport")
+    rows = df.collect()
+    assert len(rows) == 5 and all(r.degraded for r in rows)
