@@ -26,11 +26,13 @@ import base64
 import glob
 import json
 import math
+import sys
 import time
 import urllib.parse
 import urllib.request
 from collections.abc import Iterator
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -197,6 +199,13 @@ class DisclosurePages(DataSource):
 
 
 def register(spark: SparkSession) -> None:
+    """Register ``disclosure_pages`` with the session.
+
+    Python workers rebuild the source and the per-key fetch function from
+    pickles. This module needs only the standard library and PySpark, so it
+    is pickled by value: executors read pages without the package installed.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(DisclosurePages)
 
 
@@ -218,6 +227,7 @@ def fetch_by_key(keys: DataFrame, key: str, collection: str, schema: T.StructTyp
     Keys are de-duplicated first and spread over ``concurrency`` tasks, which
     bounds the number of concurrent requests to the service.
     """
+    register(keys.sparkSession)
     opts = {k.lower(): v for k, v in options.items()}
     limit = int(opts.get("limit", 1000))
 
