@@ -98,3 +98,26 @@ def test_failed_detail_page_is_read_again_without_parts(spark, saved):
                          transport="tests.test_paged_source:FailingDetailsTransport")
     rows = df.collect()
     assert len(rows) == 5 and all(r.degraded for r in rows)
+
+
+def test_reads_when_executors_cannot_import_the_package(saved):
+    """Python workers rebuild the source from a pickle without the package on their path."""
+    import subprocess
+    import sys
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    script = (
+        "import sys\n"
+        f"sys.path.insert(0, {repo!r})\n"
+        "from civicledger import schemas\n"
+        "from civicledger.session import build_session\n"
+        "from civicledger.sources.paged import read_collection\n"
+        "spark = build_session('local[2]', conf={'spark.ui.enabled': 'false'})\n"
+        f"print('records', read_collection(spark, {saved!r}, 'filings', schemas.FILINGS, limit=2).count())\n"
+        "spark.stop()\n"
+    )
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    elsewhere = tempfile.mkdtemp(prefix="civicledger-cwd-")
+    done = subprocess.run([sys.executable, "-c", script], cwd=elsewhere, env=env, capture_output=True, text=True,
+                          timeout=300)
+    assert "records 5" in done.stdout, done.stderr[-2000:]
