@@ -7,9 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicledger.llm.fingerprints import near_duplicate_texts
 from civicledger.llm.packing import pack_documents
 from civicledger.llm.token_files import read_token_files, write_token_files
 from civicledger.llm.tokens import read_definition
+from civicledger.llm.vectors import near_vectors
 from civicledger.session import scratch_path
 
 
@@ -32,3 +34,15 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
                             read_definition(_tokenizer("byte_bpe_50k.json")))
     return packed.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
+
+
+def near_vector_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Group the embeddings of each label whose cosine is 0.98 or more; the smallest id of a group is kept."""
+    found = near_vectors(spark.read.parquet(f"{root}/embeddings.parquet"), least_cosine=0.98)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint all documents and group those at most three bits apart."""
+    found = near_duplicate_texts(spark.read.parquet(f"{root}/documents.parquet"), shingle_words=3, max_distance=3)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
