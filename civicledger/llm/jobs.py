@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicledger.llm.fingerprints import near_duplicate_texts
+from civicledger.llm.language_model import score_texts
+from civicledger.llm.lengths import context_totals, length_histogram
 from civicledger.llm.packing import pack_documents
+from civicledger.llm.pieces import encode_pieces
+from civicledger.llm.quality import score_features, text_features
+from civicledger.llm.runtime import stored
 from civicledger.llm.token_files import read_token_files, write_token_files
 from civicledger.llm.tokens import read_definition
 from civicledger.llm.vectors import near_vectors
@@ -46,3 +51,30 @@ def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint all documents and group those at most three bits apart."""
     found = near_duplicate_texts(spark.read.parquet(f"{root}/documents.parquet"), shingle_words=3, max_distance=3)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Judge every document by weighed rules: its counts, whether it fails outright, and whether it is kept."""
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    featured, _ = stored(text_features(docs.select("doc_id", "text")).select("doc_id", "features"), "text-features")
+    return score_features(featured).select(
+        "doc_id", *(f"features.{name}" for name in (
+            "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")), "base_failed", "kept", "quality")
+
+
+def piece_encoding(spark: SparkSession, root: str) -> DataFrame:
+    """Encode all documents in SentencePiece pieces and decode them again."""
+    with open(_tokenizer("piece_bpe_32k.model"), "rb") as f:
+        return encode_pieces(spark.read.parquet(f"{root}/documents.parquet"), f.read())
+
+
+def token_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Count the corpus' tokens at every context limit."""
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    return context_totals(length_histogram(docs, read_definition(_tokenizer("byte_bpe_50k.json"))))
+
+
+def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Train on four fifths of the documents, chosen by a checksum of their ids, and score them all."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return score_texts(spark.read.parquet(f"{root}/documents.parquet"), held_out)
