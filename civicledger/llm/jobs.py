@@ -7,10 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicledger.llm.archives import read_archives, write_archives
 from civicledger.llm.fingerprints import near_duplicate_texts
 from civicledger.llm.language_model import score_texts
 from civicledger.llm.lengths import context_totals, length_histogram
 from civicledger.llm.packing import pack_documents
+from civicledger.llm.passages import repeated_passages
 from civicledger.llm.pieces import encode_pieces
 from civicledger.llm.quality import score_features, text_features
 from civicledger.llm.runtime import stored
@@ -78,3 +80,16 @@ def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
     """Train on four fifths of the documents, chosen by a checksum of their ids, and score them all."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     return score_texts(spark.read.parquet(f"{root}/documents.parquet"), held_out)
+
+
+def page_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to WARC files, repeated content as references, and read the files back."""
+    path = scratch_path(spark, "archives")
+    write_archives(spark.read.parquet(f"{root}/pages.parquet"), path)
+    return read_archives(spark, path, payloads=False).where("problem is null").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def passages_seen_before(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of 50 words and more that an earlier document holds, too, word for word or with changes."""
+    return repeated_passages(spark.read.parquet(f"{root}/documents.parquet")).drop("text_hash")
