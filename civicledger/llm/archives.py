@@ -92,8 +92,8 @@ def _plain_records(data: bytes) -> Iterator[Record | Gap]:
         except ValueError as problem:
             start, following = at, None
             while following is None:
-                at = data.find(b"\n" + _VERSION, at) + 1
-                if not at:
+                at = data.find(_VERSION, at + 1)
+                if at < 0:
                     at = len(data)
                     break
                 try:
