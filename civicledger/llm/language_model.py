@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicledger.llm.runtime import ship_code, stored
+from civicledger.llm.runtime import parts_of, ship_code, stored
 
 STATES = 8
 ROUNDS = 6
@@ -209,27 +209,25 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
         row = TaskContext.get().partitionId() << 40
         logs = np.append(np.log10(known + 0.5), 0.0)
         seen = np.append(known > 0, False)
-        for batch in batches:
-            for first in range(0, batch.num_rows, 512):
-                part = batch.slice(first, 512)
-                symbols, rest, rest_counts, logged, n_known, n_tokens = [], [], [], [], [], []
-                for text in part.column(2).to_pylist():
-                    words = text_words(text)
-                    ids = np.array([symbol_of.get(w, rare) for w in words], "<u2")
-                    others = Counter(words[i] for i in np.flatnonzero(ids == rare))
-                    symbols.append(ids.tobytes())
-                    rest.append(list(others))
-                    rest_counts.append(list(others.values()))
-                    logged.append(float(logs[ids].sum()))
-                    n_known.append(int(seen[ids].sum()))
-                    n_tokens.append(len(words))
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(range(row, row + len(symbols)), pa.int64()), part.column(0), part.column(1),
-                    pa.array(n_tokens, pa.int64()), pa.array(n_known, pa.int64()), pa.array(logged, pa.float64()),
-                    pa.array(symbols, pa.binary()), pa.array(rest, pa.list_(pa.binary())),
-                    pa.array(rest_counts, pa.list_(pa.int64()))],
-                    ["row", "doc_id", "held_out", "n_tokens", "n_known", "logged", "symbols", "rare", "rare_counts"])
-                row += len(symbols)
+        for part in parts_of(batches):
+            symbols, rest, rest_counts, logged, n_known, n_tokens = [], [], [], [], [], []
+            for text in part.column(2).to_pylist():
+                words = text_words(text)
+                ids = np.array([symbol_of.get(w, rare) for w in words], "<u2")
+                others = Counter(words[i] for i in np.flatnonzero(ids == rare))
+                symbols.append(ids.tobytes())
+                rest.append(list(others))
+                rest_counts.append(list(others.values()))
+                logged.append(float(logs[ids].sum()))
+                n_known.append(int(seen[ids].sum()))
+                n_tokens.append(len(words))
+            yield pa.RecordBatch.from_arrays([
+                pa.array(range(row, row + len(symbols)), pa.int64()), part.column(0), part.column(1),
+                pa.array(n_tokens, pa.int64()), pa.array(n_known, pa.int64()), pa.array(logged, pa.float64()),
+                pa.array(symbols, pa.binary()), pa.array(rest, pa.list_(pa.binary())),
+                pa.array(rest_counts, pa.list_(pa.int64()))],
+                ["row", "doc_id", "held_out", "n_tokens", "n_known", "logged", "symbols", "rare", "rare_counts"])
+            row += len(symbols)
 
     texts, _ = stored(rows.mapInArrow(
         encode, "row long, doc_id long, held_out boolean, n_tokens long, n_known long, logged double, "

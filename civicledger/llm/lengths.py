@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicledger.llm.runtime import ship_code, stored
+from civicledger.llm.runtime import parts_of, ship_code, stored
 from civicledger.llm.tokens import encoder_for
 
 STEP = 4096
@@ -25,10 +25,9 @@ def length_histogram(docs: DataFrame, definition: str, text_column: str = "text"
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_for(definition)
         found: Counter[int] = Counter()
-        for batch in batches:
-            for first in range(0, batch.num_rows, 256):
-                texts = batch.column(0).slice(first, 256).to_pylist()
-                found.update(len(ids) // 4 for ids in encoder.encode(texts))
+        for part in parts_of(batches):
+            texts = part.column(0).to_pylist()
+            found.update(len(ids) // 4 for ids in encoder.encode(texts))
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.int64())], ["length", "documents"])
 

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicledger.llm.runtime import ship_code
+from civicledger.llm.runtime import parts_of, ship_code
 from civicledger.llm.tokens import encoder_for
 
 WINDOW_TOKENS = 1 << 20
@@ -100,16 +100,14 @@ def pack_documents(docs: DataFrame, definition: str, sequence_length: int = 1024
             next_sequence += max(sequences) + 1
             return out
 
-        for batch in batches:
-            for first in range(0, batch.num_rows, 256):
-                part = batch.slice(first, 256)
-                for doc_id, e in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist())):
-                    ids.append(doc_id)
-                    encoded.append(e + end)
-                    tokens += len(e) // 4 + 1
-                    if tokens >= WINDOW_TOKENS:
-                        yield window()
-                        ids, encoded, tokens = [], [], 0
+        for part in parts_of(batches):
+            for doc_id, e in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist())):
+                ids.append(doc_id)
+                encoded.append(e + end)
+                tokens += len(e) // 4 + 1
+                if tokens >= WINDOW_TOKENS:
+                    yield window()
+                    ids, encoded, tokens = [], [], 0
         if ids:
             yield window()
 

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicledger.llm.runtime import ship_code, stored
+from civicledger.llm.runtime import parts_of, ship_code, stored
 
 SHINGLE = 5
 STRETCH = 6
@@ -173,20 +173,18 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, id_column: str = "
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = TaskContext.get().partitionId() << 40
-        for batch in batches:
-            for first in range(0, batch.num_rows, 512):
-                part = batch.slice(first, 512)
-                codes = [word_codes(text) for text in part.column(2).to_pylist()]
-                found = [seeds(c) for c in codes]
-                ends = np.cumsum([0] + [len(f[0]) for f in found])
-                starts = at + np.cumsum([0] + [len(c) for c in codes])
-                lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(x)))
-                         for x in zip(*found)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(starts[:-1]), part.column(0), part.column(1),
-                     pa.array([c.astype("<u2").tobytes() for c in codes], pa.binary()), *lists],
-                    ["row", "doc_id", "text_hash", "words", "seeds", "places"])
-                at = int(starts[-1])
+        for part in parts_of(batches):
+            codes = [word_codes(text) for text in part.column(2).to_pylist()]
+            found = [seeds(c) for c in codes]
+            ends = np.cumsum([0] + [len(f[0]) for f in found])
+            starts = at + np.cumsum([0] + [len(c) for c in codes])
+            lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(x)))
+                     for x in zip(*found)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(starts[:-1]), part.column(0), part.column(1),
+                 pa.array([c.astype("<u2").tobytes() for c in codes], pa.binary()), *lists],
+                ["row", "doc_id", "text_hash", "words", "seeds", "places"])
+            at = int(starts[-1])
 
     text = F.col(text_column).cast("string")
     rows = docs.select(F.col(id_column).cast("long"), F.xxhash64(text), text.cast("binary"))

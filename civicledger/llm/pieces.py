@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicledger.llm.runtime import ship_code
+from civicledger.llm.runtime import parts_of, ship_code
 
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
@@ -131,16 +131,14 @@ def encode_pieces(docs: DataFrame, model: bytes, id_column: str = "doc_id", text
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(model)
-        for batch in batches:
-            for first in range(0, batch.num_rows, 256):
-                part = batch.slice(first, 256)
-                encoded = [encoder.encode(text) for text in part.column(1).to_pylist()]
-                ids = np.frombuffer(b"".join(encoded), np.int32)
-                ends = np.cumsum([0] + [len(e) // 4 for e in encoded])
-                texts = [encoder.decode(ids[a:b].tolist()) for a, b in zip(ends, ends[1:])]
-                yield pa.RecordBatch.from_arrays([
-                    part.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)),
-                    pa.array(texts, pa.string())], ["doc_id", "piece_ids", "decoded"])
+        for part in parts_of(batches):
+            encoded = [encoder.encode(text) for text in part.column(1).to_pylist()]
+            ids = np.frombuffer(b"".join(encoded), np.int32)
+            ends = np.cumsum([0] + [len(e) // 4 for e in encoded])
+            texts = [encoder.decode(ids[a:b].tolist()) for a, b in zip(ends, ends[1:])]
+            yield pa.RecordBatch.from_arrays([
+                part.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)),
+                pa.array(texts, pa.string())], ["doc_id", "piece_ids", "decoded"])
 
     ship_code(docs.sparkSession)
     rows = docs.select(F.col(id_column).cast("long"), F.col(text_column).cast("string"))

@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 import zipfile
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from civicledger.session import scratch_path
@@ -33,6 +35,13 @@ def ship_code(spark: SparkSession) -> None:
     _shipped.add(context.applicationId)
 
 
+def parts_of(batches: Iterator[pa.RecordBatch], rows: int = 2048) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, so that long texts are worked on a few at a time."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
 def stored(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
     """Write ``df`` to a new folder on shared storage and read it back: the frame and its path.
 

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civicledger.llm.runtime import remove_stored, ship_code, stored
+from civicledger.llm.runtime import parts_of, remove_stored, ship_code, stored
 from civicledger.llm.tokens import encoder_for
 
 BLOCK_TOKENS = 1 << 18
@@ -60,12 +60,11 @@ def decode_block(control: bytes, data: bytes, count: int) -> np.ndarray:
 def _id_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each id occurs in a partition."""
     counts = np.zeros(0, np.int64)
-    for batch in batches:
-        for first in range(0, batch.num_rows, 256):
-            ids = np.frombuffer(b"".join(batch.column(0).slice(first, 256).to_pylist()), "<u4")
-            found = np.bincount(ids, minlength=len(counts))
-            found[:len(counts)] += counts
-            counts = found
+    for part in parts_of(batches):
+        ids = np.frombuffer(b"".join(part.column(0).to_pylist()), "<u4")
+        found = np.bincount(ids, minlength=len(counts))
+        found[:len(counts)] += counts
+        counts = found
     seen = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(counts[seen], pa.int64())], ["id", "n"])
 
@@ -91,11 +90,9 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int,
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_for(definition)
-        for batch in batches:
-            for first in range(0, batch.num_rows, 256):
-                part = batch.slice(first, 256)
-                ids = [e + end for e in encoder.encode(part.column(1).to_pylist())]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+        for part in parts_of(batches):
+            ids = [e + end for e in encoder.encode(part.column(1).to_pylist())]
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     texts = docs.select(F.col(id_column).cast("long"), F.col(text_column).cast("string"))
     encoded, scratch = stored(texts.mapInArrow(encode, "doc_id long, ids binary"), "encoded-texts")

@@ -2,9 +2,9 @@
 
 Both supported kinds of vocabulary (byte-level pairs, and pairs with word
 ends) cut a text at white space before merging anything, so a text's ids are
-the ids of its words in a row, each word taken with the spaces and line ends
-before it. That holds for spaces and line ends; a text with any other white
-space next to them is encoded in one piece.
+the ids of its words in a row, each word taken with the space or line end
+before it. Texts with longer runs of spaces are put together from words and
+runs, and texts with other white space are encoded in one piece.
 """
 
 from __future__ import annotations
@@ -14,10 +14,17 @@ import re
 from array import array
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 _WORDS = re.compile(r"[ \n]*[^ \n]+|[ \n]+").findall
 _OTHER_SPACE = re.compile(r"[^\S \n]").search
+_ANY_SPACE = re.compile(r"\s").search
 CACHE_WORDS = 1_000_000
 CACHED_LENGTH = 64
+FIRST = "\0"  # marks a text's first word, which has no space before it
+BREAK = "\1"  # stands between words that are encoded together
 
 
 class TextEncoder:
@@ -34,30 +41,89 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._words: dict[str, bytes | None] = {}
+        one, two = (np.frombuffer(self._encode([text])[0], "<u4") for text in (f" a {BREAK} a", f" a  {BREAK} a"))
+        self._drops_space = np.array_equal(one, two)
+        alone = self._encode([" a"])[0]
+        self._break = np.frombuffer(self._encode([f" a {BREAK} a"])[0][len(alone):-len(alone)], "<u4")
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in encoded]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of words that each begin with white space and hold no ``BREAK``, many at a time."""
+        out: list[bytes] = []
+        gap = len(self._break)
+        for first in range(0, len(words), 200):
+            part = words[first:first + 200]
+            joined = self._tokenizer.encode_batch_fast([f" {BREAK}".join(part)], add_special_tokens=False)[0].ids
+            ids = np.array(joined, "<u4")
+            ends = np.flatnonzero(ids == self._break[-1])
+            if len(ends) != len(part) - 1:
+                out += self._encode(part)
+                continue
+            data = ids.tobytes()
+            starts = [0, *(4 * (ends + 1)).tolist()]
+            stops = [*(4 * (ends + 1 - gap)).tolist(), len(data)]
+            out += [data[a:b] for a, b in zip(starts, stops)]
+        return out
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a null is an empty text."""
-        words = [_WORDS(text) if text else () for text in texts]
+        texts = [text or "" for text in texts]
         if len(self._words) > CACHE_WORDS:
             self._words.clear()
+        if self._drops_space:
+            lists = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        else:
+            marked = pa.array([FIRST + text for text in texts], pa.large_string())
+            lists = pc.split_pattern(pc.replace_substring(marked, "\n", " \n"), " ")
+        coded = lists.flatten().dictionary_encode()
+        words = coded.dictionary.to_pylist()
         known = self._words
-        new = list(set().union(*words).difference(known))
-        fresh = dict(zip(new, self._encode(new)))
-        for word in new:
-            if _OTHER_SPACE(word):
-                fresh[word] = None
+        new = [w for w in words if w not in known]
+        fresh = dict(zip(new, self._spell(new)))
+        found = [fresh[w] if w in fresh else known[w] for w in words]
         known.update((w, ids) for w, ids in fresh.items() if len(w) <= CACHED_LENGTH)
-        long = {w: ids for w, ids in fresh.items() if len(w) > CACHED_LENGTH}
-        out = []
-        for text, parts in zip(texts, words):
-            ids = [known[w] if w in known else long[w] for w in parts] if long else list(map(known.__getitem__, parts))
-            out.append(self._encode([text])[0] if None in ids else b"".join(ids))
+
+        # Lay out the ids of all texts at once: each word's ids, from where they lie among the distinct words'.
+        sizes = np.array([len(ids) // 4 if ids is not None else -1 for ids in found], np.int64)
+        pool = np.frombuffer(b"".join(ids for ids in found if ids), "<u4")
+        at = np.cumsum(np.maximum(sizes, 0)) - np.maximum(sizes, 0)
+        order = coded.indices.to_numpy()
+        counts = sizes[order]
+        ends = np.append(0, np.cumsum(np.maximum(counts, 0)))
+        shifts = np.repeat(at[order] - ends[:-1], np.maximum(counts, 0))
+        data = pool[shifts + np.arange(len(shifts))].tobytes()
+        bounds = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+        unclear = np.append(0, np.cumsum(counts < 0))[bounds]
+        places = (4 * ends[bounds]).tolist()
+        out = [data[a:b] for a, b in zip(places, places[1:])]
+        for i in np.flatnonzero(np.diff(unclear)).tolist():
+            out[i] = self._with_runs_of_space(texts[i])
         return out
 
+    def _spell(self, words: list[str]) -> list[bytes | None]:
+        """Ids of words as ``encode`` splits them; none where neighbours could change them."""
+        if self._drops_space:
+            written = [" " + w for w in words]
+            unclear = [BREAK in w for w in words]
+        else:
+            written = [w[1:] if w[:1] == FIRST else w if w[:1] == "\n" else " " + w for w in words]
+            # Without a space before it, a text's first word can't be encoded behind others.
+            unclear = [w in ("", "\n") or bool(_ANY_SPACE(w, 1)) or FIRST in w[1:] or BREAK in w for w in words]
+        batch = [i for i, (w, u) in enumerate(zip(written, unclear)) if not u and w[:1] in (" ", "\n")]
+        alone = [i for i, (w, u) in enumerate(zip(written, unclear)) if not u and w[:1] not in (" ", "\n")]
+        ids: list[bytes | None] = [None] * len(words)
+        for chosen, encode in ((batch, self._encode_words), (alone, self._encode)):
+            for i, found in zip(chosen, encode([written[i] for i in chosen])):
+                ids[i] = found
+        return ids
+
+    def _with_runs_of_space(self, text: str) -> bytes:
+        """The ids of one text, word by word if its only white space is spaces and line ends."""
+        return self._encode([text])[0] if _OTHER_SPACE(text) else b"".join(self._encode(_WORDS(text)))
+
 
 @lru_cache(maxsize=2)
 def encoder_for(definition: str) -> TextEncoder:

@@ -103,3 +103,11 @@ def test_packing_balances_cost():
         cost[sequence] = cost.get(sequence, 0) + take + take * take / 1024
     full = [c for c in cost.values() if c > 1024]
     assert np.std(full) / np.mean(full) < 0.06
+
+
+def test_every_row_of_a_large_partition_counts(spark, tmp_path):
+    docs = spark.range(5000).selectExpr("id as doc_id", "concat('text ', id) as text").coalesce(1)
+    write_token_files(docs, str(tmp_path / "t"), read_definition(path_of(FILES[0])), end_id=1)
+    assert read_token_files(spark, str(tmp_path / "t")).select("doc_id").distinct().count() == 5000
+    packed = pack_documents(docs, read_definition(path_of(FILES[1])))
+    assert packed.select("doc_id").distinct().count() == 5000
