@@ -90,8 +90,9 @@ def _shortest_decimal(x: Column) -> Column:
 def address_point(addresses: Column) -> Column:
     """``POINT (lon lat)`` of the first address; '' when a coordinate is missing or not a number."""
     a = first_address(addresses)
-    lon = a["longitude"].try_cast("double")
-    lat = a["latitude"].try_cast("double")
+    # Spark also reads numbers with a type suffix or in hexadecimal, which are no coordinates.
+    decimal = lambda c: F.when(c.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), c.try_cast("double"))
+    lon, lat = decimal(a["longitude"]), decimal(a["latitude"])
     finite = lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
     return F.when(
         a.isNotNull() & finite(lon) & finite(lat),

@@ -22,8 +22,3 @@ def remove_text(c: Column, text: str) -> Column:
 def form_number(form_name: Column, prefix: str = "FPPC") -> Column:
     """Bare form number of a form name such as ``FPPC460``."""
     return remove_text(form_name, prefix)
-
-
-def loose_name(c: Column) -> Column:
-    """Name key that ignores case and outer white space and collapses inner runs of it."""
-    return F.lower(F.regexp_replace(strip(c), r"(?U)\s+", " "))

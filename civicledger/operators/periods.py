@@ -53,7 +53,7 @@ def periodic_filings(filings: DataFrame, settings: Settings = DEFAULT) -> DataFr
     """One row per distinct periodic filing with a complete reporting period.
 
     Copies of one record (equal ``filingNid``) count once. ``thru_date`` may
-    precede ``from_date``.
+    precede ``from_date``, and a bound that is no date is null; such filings own no day.
     """
     meta = F.col("filingMeta")
     strings = F.col("filerMeta.strings")
@@ -79,7 +79,6 @@ def periodic_filings(filings: DataFrame, settings: Settings = DEFAULT) -> DataFr
             F.col("filerMeta.commonName").alias("committee_name"),
         )
         .dropDuplicates(["filing_nid"])
-        .where(F.col("from_date").isNotNull() & F.col("thru_date").isNotNull())
     )
 
 
@@ -99,23 +98,19 @@ def _newest_first(filed_at: str, sequence: str, filing: str) -> list[Column]:
     return [F.col(filed_at).desc_nulls_last(), F.col(sequence).desc_nulls_last(), F.col(filing).desc_nulls_last()]
 
 
-def ranked_within(df: DataFrame, group: str, order: list[Column], partitions: int | None = None) -> DataFrame:
+def ranked_within(df: DataFrame, group: str, piece: Column, order: list[Column]) -> DataFrame:
     """Add ``_rank``: 1, 2, ... within ``group`` in ``order``, exactly, without one task per group.
 
-    Rows are range-partitioned on ``(group, order)``, so a very large group
-    spans several partitions. Rows are numbered within each (partition, group)
-    piece, and each piece is offset by the sizes of the group's earlier
-    pieces: a small table of at most one row per partition and group.
+    ``piece`` is computed from each row and ascends with ``order``. Rows are
+    numbered within each (group, piece), and each piece is offset by the sizes
+    of the group's earlier pieces: a small table of one row per piece.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = df.repartitionByRange(n, F.col(group).asc_nulls_first(), *order).withColumn(
-        "_piece", F.spark_partition_id())
-    local = pieces.withColumn("_local", F.row_number().over(Window.partitionBy("_piece", group).orderBy(*order)))
-    sizes = local.groupBy("_piece", group).agg(F.count(F.lit(1)).alias("_size"))
+    pieces = df.withColumn("_piece", piece)
+    local = pieces.withColumn("_local", F.row_number().over(Window.partitionBy(group, "_piece").orderBy(*order)))
     before = F.sum("_size").over(Window.partitionBy(group).orderBy("_piece").rowsBetween(
         Window.unboundedPreceding, -1))
-    offsets = sizes.withColumn("_offset", F.coalesce(before, F.lit(0))).select(
-        F.col("_piece").alias("_o_piece"), F.col(group).alias("_o_group"), "_offset")
+    offsets = pieces.groupBy(group, "_piece").agg(F.count(F.lit(1)).alias("_size")).select(
+        F.col("_piece").alias("_o_piece"), F.col(group).alias("_o_group"), F.coalesce(before, F.lit(0)).alias("_offset"))
     joined = local.join(offsets, (F.col("_piece") == F.col("_o_piece")) & F.col(group).eqNullSafe(F.col("_o_group")))
     return joined.withColumn("_rank", (F.col("_offset") + F.col("_local")).cast("int")).drop(
         "_piece", "_local", "_o_piece", "_o_group", "_offset")
@@ -124,7 +119,9 @@ def ranked_within(df: DataFrame, group: str, order: list[Column], partitions: in
 def filing_priority(periods: DataFrame, filer: str = "filer_nid", filing: str = "filing_nid",
                     filed_at: str = "filed_at", sequence: str = "amendment_sequence") -> DataFrame:
     """Rank of each filing among its filer's periodic filings; 1 is the newest, no ties."""
-    ranked = ranked_within(periods, filer, _newest_first(filed_at, sequence, filing))
+    # A filer's filings are numbered day by day, the newest day first and filings without an instant last.
+    day = F.coalesce(-F.unix_date(F.to_date(filed_at)), F.lit(2**31 - 1))
+    ranked = ranked_within(periods, filer, day, _newest_first(filed_at, sequence, filing))
     return ranked.select(filer, filing, F.col("_rank").alias("priority"))
 
 
@@ -266,7 +263,8 @@ def filing_deadline_compliance(periods: DataFrame, deadlines: DataFrame, filed_o
 
     The deadline is the earliest calendar deadline whose reporting period ends
     on the filing's end date (the calendar repeats rows across elections);
-    filings whose period end is not in the calendar get no deadline.
+    filings whose period end is not in the calendar get no deadline, and without
+    a deadline or a filing day it is unknown whether they were late.
     """
     by_end = deadlines.groupBy(F.col("report_period_end").alias("_end")).agg(
         F.min("filing_deadline").alias("deadline"))
@@ -274,6 +272,6 @@ def filing_deadline_compliance(periods: DataFrame, deadlines: DataFrame, filed_o
     late = F.datediff(F.col(filed_on), F.col("deadline"))
     return joined.select(
         "filer_nid", "filing_nid", "thru_date", "deadline", F.col(filed_on).alias("filed_on"),
-        F.when(F.col("deadline").isNotNull(), F.greatest(late, F.lit(0))).alias("days_late"),
+        F.when(late.isNotNull(), F.greatest(late, F.lit(0))).alias("days_late"),
         F.when(F.col("deadline").isNotNull(), late <= 0).alias("on_time"),
     )

@@ -45,7 +45,7 @@ def mark_reconciled(transactions: DataFrame, runs: DataFrame, settings: Settings
         (F.col("filingNid") == F.col("_run_filing")) & F.col("_day").between(F.col("_run_lo"), F.col("_run_hi")),
         "left",
     )
-    exempt = F.col("_day").isNull() | (F.col("transaction.recType") == settings.late_record_type)
+    exempt = F.col("_day").isNull() | F.col("transaction.recType").eqNullSafe(settings.late_record_type)
     return joined.withColumn("_kept", exempt | F.col("_run_filing").isNotNull()).drop(
         "_run_filing", "_run_lo", "_run_hi")
 
@@ -68,12 +68,12 @@ def dropped_by_reconciliation(transactions: DataFrame, filings: DataFrame,
     runs = period_ownership(periods)
     dropped = mark_reconciled(transactions, runs, settings).where(~F.col("_kept"))
     periodic_ids = periods.select(F.col("filing_nid").alias("_periodic")).distinct()
+    # A day has one owner, so looking days up costs one match per line however many runs the filer has.
     owners = runs.select(F.col("filer_nid").alias("_owner_filer"), F.col("filing_nid").alias("owner_filing_nid"),
-                         F.col("lo").alias("_owner_lo"), F.col("hi").alias("_owner_hi"))
+                         F.explode(F.sequence("lo", "hi")).alias("_owner_day"))
     with_info = (
         dropped.join(periodic_ids, F.col("filingNid") == F.col("_periodic"), "left")
-        .join(owners, (F.col("filerNid") == F.col("_owner_filer"))
-              & F.col("_day").between(F.col("_owner_lo"), F.col("_owner_hi")), "left")
+        .join(owners, (F.col("filerNid") == F.col("_owner_filer")) & (F.col("_day") == F.col("_owner_day")), "left")
     )
     reason = (
         F.when(F.col("_periodic").isNull(), F.lit("not_periodic"))

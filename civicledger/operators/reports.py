@@ -88,20 +88,21 @@ def daily_contribution_series(contributions: DataFrame) -> DataFrame:
     return daily.withColumn("running_amount", running.cast(MONEY))
 
 
-# Characters whose Unicode full case folding is not their lower case: sharp s,
-# capital sharp s, final sigma and the Latin ligatures.
-FULL_FOLDINGS = (
-    ("ß", "ss"), ("ẞ", "ss"), ("ς", "σ"), ("ﬀ", "ff"), ("ﬁ", "fi"), ("ﬂ", "fl"), ("ﬃ", "ffi"), ("ﬄ", "ffl"),
-    ("ﬅ", "st"), ("ﬆ", "st"),
-)
+def _foldings() -> dict[str, str]:
+    """Characters that lower case leaves but case folding changes, with what they become."""
+    return {c: c.casefold() for c in map(chr, range(0x80, 0x20000)) if c.lower() == c != c.casefold()}
 
 
 def casefold(c: Column) -> Column:
-    """Unicode case folding as Python's ``str.casefold`` does it for names."""
+    """Unicode case folding, as Python's ``str.casefold``. Text in ASCII only needs lower case."""
     folded = F.lower(c)
-    for source, target in FULL_FOLDINGS:
-        folded = F.replace(folded, F.lit(source), F.lit(target))
-    return folded
+    foldings = _foldings()
+    single = {source: target for source, target in foldings.items() if len(target) == 1}
+    full = F.translate(folded, "".join(single), "".join(single.values()))
+    for source, target in foldings.items():
+        if len(target) > 1:
+            full = F.replace(full, F.lit(source), F.lit(target))
+    return F.when(folded.rlike(r"[^\x00-\x7F]"), full).otherwise(folded)
 
 
 def contributor_key(name: Column) -> Column:

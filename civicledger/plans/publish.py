@@ -10,6 +10,10 @@ from civicledger.config import DEFAULT_AS_OF
 from civicledger.operators import ledger as L
 from civicledger.operators import lookups as LK
 from civicledger.operators import reports as Q
+from civicledger.session import scratch_path
+from civicledger.sinks.files import write_csv
+from civicledger.sinks.publish import publish_keeping_previous
+from civicledger.sources.files import read_typed_csv
 from civicledger.sources.tables import Tables
 
 
@@ -18,21 +22,40 @@ def ledger(spark: SparkSession, root: str) -> DataFrame:
     return L.ledger_from_raw(t.roster(), t.filers(), t.filings(), t.transactions(), t.expn_codes())
 
 
-def build_ledger(spark: SparkSession, root: str) -> DataFrame:
-    """Every roster committee joined to its filers, filings, reconciled lines and expenditure types."""
-    return ledger(spark, root)
-
-
-def build_contributions(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def contributions(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Regular schedule A and C receipts plus late contributions since the last deadline."""
     return L.contributions(ledger(spark, root), Tables(spark, root).deadlines(), as_of)
 
 
-def build_expenditures(spark: SparkSession, root: str) -> DataFrame:
+def expenditures(spark: SparkSession, root: str) -> DataFrame:
     """Schedule E payments with recipient fields and a readable type."""
     return L.expenditures(ledger(spark, root))
 
 
+def _published(table: DataFrame, name: str, out: str | None) -> DataFrame:
+    """Publish ``table`` as ``name``, keeping the previous version, and read it back."""
+    spark = table.sparkSession
+    path = f"{out or scratch_path(spark, 'published')}/{name}"
+    publish_keeping_previous(table, path, write_csv)
+    return read_typed_csv(spark, path, table.schema, date_format="yyyy-MM-dd")
+
+
+def build_ledger(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Publish every roster committee joined to its filers, filings, reconciled lines and expenditure types."""
+    return _published(ledger(spark, root), "ledger", out)
+
+
+def build_contributions(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF,
+                        out: str | None = None) -> DataFrame:
+    """Publish the contributions table, with a header, and return what was written."""
+    return _published(contributions(spark, root, as_of), "contributions", out)
+
+
+def build_expenditures(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Publish the expenditures table, with a header, and return what was written."""
+    return _published(expenditures(spark, root), "expenditures", out)
+
+
 def regular_contributions(spark: SparkSession, root: str) -> DataFrame:
     return L.regular_contributions(ledger(spark, root))
 
@@ -42,47 +65,47 @@ def late_contributions(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_
 
 
 def committee_contribution_totals(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return Q.committee_contribution_totals(build_contributions(spark, root, as_of))
+    return Q.committee_contribution_totals(contributions(spark, root, as_of))
 
 
 def contributions_by_category(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return Q.contributions_by_category(build_contributions(spark, root, as_of))
+    return Q.contributions_by_category(contributions(spark, root, as_of))
 
 
 def contributions_by_region(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return Q.contributions_by_region(build_contributions(spark, root, as_of))
+    return Q.contributions_by_region(contributions(spark, root, as_of))
 
 
 def top_contributors(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF, k: int = 10) -> DataFrame:
-    return Q.top_contributors(build_contributions(spark, root, as_of), k)
+    return Q.top_contributors(contributions(spark, root, as_of), k)
 
 
 def top_payees(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    return Q.top_payees(build_expenditures(spark, root), k)
+    return Q.top_payees(expenditures(spark, root), k)
 
 
 def expenditures_by_type(spark: SparkSession, root: str) -> DataFrame:
-    return Q.expenditures_by_type(build_expenditures(spark, root))
+    return Q.expenditures_by_type(expenditures(spark, root))
 
 
 def daily_contribution_series(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return Q.daily_contribution_series(build_contributions(spark, root, as_of))
+    return Q.daily_contribution_series(contributions(spark, root, as_of))
 
 
 def contributors_across_committees(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return Q.contributors_across_committees(build_contributions(spark, root, as_of))
+    return Q.contributors_across_committees(contributions(spark, root, as_of))
 
 
 def approx_distinct_contributors(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return Q.approx_distinct_contributors(build_contributions(spark, root, as_of))
+    return Q.approx_distinct_contributors(contributions(spark, root, as_of))
 
 
 def approx_amount_quantiles(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return Q.approx_amount_quantiles(build_contributions(spark, root, as_of))
+    return Q.approx_amount_quantiles(contributions(spark, root, as_of))
 
 
 def preview_contributions(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF, n: int = 5) -> DataFrame:
-    return Q.preview_contributions(build_contributions(spark, root, as_of), n)
+    return Q.preview_contributions(contributions(spark, root, as_of), n)
 
 
 def committee_activity_summary(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:

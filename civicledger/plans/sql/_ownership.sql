@@ -20,7 +20,7 @@ lines AS (
 ),
 marked AS (
   SELECT l.*,
-         (l.tran_day IS NULL OR l.transaction.recType = 'S497' OR EXISTS (
+         (l.tran_day IS NULL OR l.transaction.recType IS NOT DISTINCT FROM 'S497' OR EXISTS (
             SELECT 1 FROM owner_days o WHERE o.filing_nid = l.filingNid AND o.day = l.tran_day)) AS kept
   FROM lines l
 )

@@ -7,9 +7,8 @@
   SELECT report_period_end, min(filing_deadline) AS deadline FROM deadlines GROUP BY 1
 )
 SELECT p.filer_nid, p.filing_nid, p.thru_date, d.deadline, f.filed_on,
-       CASE WHEN d.deadline IS NOT NULL THEN CAST(greatest(f.filed_on - d.deadline, 0) AS INTEGER) END AS days_late,
+       CASE WHEN f.filed_on - d.deadline IS NOT NULL THEN CAST(greatest(f.filed_on - d.deadline, 0) AS INTEGER) END AS days_late,
        CASE WHEN d.deadline IS NOT NULL THEN f.filed_on - d.deadline <= 0 END AS on_time
 FROM periodic p
 JOIN filed f ON f.filing_nid = p.filing_nid
 LEFT JOIN by_end d ON d.report_period_end = p.thru_date
-WHERE p.from_date IS NOT NULL AND p.thru_date IS NOT NULL

@@ -1,2 +1,2 @@
 -- include: _periodic
-SELECT * FROM periodic WHERE from_date IS NOT NULL AND thru_date IS NOT NULL
+SELECT * FROM periodic

@@ -86,6 +86,8 @@ class SavedPagesTransport:
         keys = [f"{k}={v}" for k, v in params.items() if k not in self._PAGING]
         folder = "/".join([f"{self.root}/{collection}", *keys, f"page={page}"])
         files = sorted(glob.glob(f"{folder}/*.json"))
+        if not files:
+            raise FileNotFoundError(f"no saved page in {folder}")
         envelope = {}
         for name in files:
             with open(name, encoding="utf-8") as f:
@@ -132,13 +134,6 @@ class DisclosurePagesReader(DataSourceReader):
         self.options = {k.lower(): v for k, v in dict(options).items()}
         self.form: str | None = self.options.get("form")
 
-    def pushFilters(self, filters):
-        for f in filters:
-            if isinstance(f, EqualTo) and f.attribute == ("form",) and isinstance(f.value, str):
-                self.form = f.value
-            else:
-                yield f
-
     def _params(self, offset: int, page: int, details: bool) -> dict:
         limit = int(self.options.get("limit", 1000))
         if self.options.get("paging", "offset") == "page":
@@ -156,11 +151,14 @@ class DisclosurePagesReader(DataSourceReader):
         collection = self.options["collection"]
         limit = int(self.options.get("limit", 1000))
         first = transport.get(collection, self._params(0, 0, False))
-        if self.options.get("paging", "offset") == "page":
-            pages = int(first.get("totalMatchingPages", 1))
+        paged = self.options.get("paging", "offset") == "page"
+        count = first.get("totalMatchingPages" if paged else "totalCount")
+        if first.get("hasNextPage") is False:
+            pages = 1
+        elif count is None:
+            raise ValueError(f"{collection}: the first page says neither how many follow nor that it is the last")
         else:
-            pages = max(1, math.ceil(int(first.get("totalCount", 0)) / limit)) if first.get("hasNextPage", True) \
-                else 1
+            pages = max(1, int(count) if paged else math.ceil(int(count) / limit))
         cap = int(self.options.get("maxpages", 0))
         if cap > 0:
             pages = min(pages, cap)
@@ -184,6 +182,18 @@ class DisclosurePagesReader(DataSourceReader):
             yield (collection, partition.offset, degraded, form, json.dumps(record))
 
 
+class FormPagesReader(DisclosurePagesReader):
+    """Asks the service for one form only. Spark takes this reader only where it may push filters to sources."""
+
+    def pushFilters(self, filters):
+        for f in filters:
+            asked = isinstance(f, EqualTo) and f.attribute == ("form",) and isinstance(f.value, str)
+            if asked and self.form in (None, f.value):
+                self.form = f.value
+            else:
+                yield f
+
+
 class DisclosurePages(DataSource):
     """``spark.read.format("disclosure_pages")``: one row per record of a paged collection."""
 
@@ -195,7 +205,8 @@ class DisclosurePages(DataSource):
         return RECORD_SCHEMA
 
     def reader(self, schema: T.StructType) -> DataSourceReader:
-        return DisclosurePagesReader(self.options)
+        pushing = {k.lower(): v for k, v in dict(self.options).items()}.get("pushfilters") == "true"
+        return (FormPagesReader if pushing else DisclosurePagesReader)(self.options)
 
 
 def register(spark: SparkSession) -> None:
@@ -212,7 +223,9 @@ def register(spark: SparkSession) -> None:
 def read_collection(spark: SparkSession, base: str, collection: str, schema: T.StructType, **options: str) -> DataFrame:
     """Read one collection into its declared schema, plus ``degraded`` and ``page_offset``."""
     register(spark)
-    reader = spark.read.format("disclosure_pages").option("base", base).option("collection", collection)
+    pushing = spark.conf.get("spark.sql.python.filterPushdown.enabled", "false")
+    reader = spark.read.format("disclosure_pages").option("base", base).option("collection", collection).option(
+        "pushFilters", pushing)
     for key, value in options.items():
         reader = reader.option(key, str(value))
     raw = reader.load()
@@ -225,11 +238,15 @@ def fetch_by_key(keys: DataFrame, key: str, collection: str, schema: T.StructTyp
     """For each distinct parent key, read its child records (e.g. the lines of each filing).
 
     Keys are de-duplicated first and spread over ``concurrency`` tasks, which
-    bounds the number of concurrent requests to the service.
+    bounds the number of concurrent requests to the service. Options are those
+    of the source: ``paging`` ``page`` counts pages instead of records, and
+    ``parts`` asks for details.
     """
     register(keys.sparkSession)
     opts = {k.lower(): v for k, v in options.items()}
     limit = int(opts.get("limit", 1000))
+    paged = opts.get("paging") == "page"
+    parts = {"parts": opts["parts"]} if opts.get("parts") else {}
 
     def fetch(batches):
         import pandas as pd
@@ -237,15 +254,25 @@ def fetch_by_key(keys: DataFrame, key: str, collection: str, schema: T.StructTyp
         for batch in batches:
             out_keys, out_records = [], []
             for k in batch[key]:
-                offset = 0
+                page = 0
                 while True:
-                    envelope = transport.get(collection, {param: k, "offset": offset, "limit": limit})
+                    place = {"page": page} if paged else {"offset": page * limit}
+                    envelope = transport.get(collection, {param: k, **place, "limit": limit, **parts})
                     records = envelope.get(records_key(envelope), [])
                     out_keys += [k] * len(records)
                     out_records += [json.dumps(r) for r in records]
-                    if not envelope.get("hasNextPage") or not records:
+                    page += 1
+                    pages = envelope.get("totalMatchingPages")
+                    total = envelope.get("totalCount")
+                    more = envelope.get("hasNextPage")
+                    if more is None and pages is not None:
+                        more = page < int(pages)
+                    elif more is None and total is not None:
+                        more = page * limit < int(total)
+                    elif more is None:
+                        more = len(records) == limit
+                    if not more or not records:
                         break
-                    offset += limit
             yield pd.DataFrame({"key": out_keys, "record": out_records})
 
     distinct = keys.select(F.col(key)).where(F.col(key).isNotNull()).distinct().repartition(concurrency)

@@ -156,9 +156,6 @@ def test_ranking_splits_a_hot_filer_and_stays_exact(spark):
                                                                                             (None, "X2", 3)]
     df = spark.createDataFrame(rows, "filer string, filing string, score int")
     order = [F.col("score").desc(), F.col("filing").desc()]
-    got = P.ranked_within(df, "filer", order, partitions=8)
-    pieces = df.repartitionByRange(8, F.col("filer").asc_nulls_first(), *order).where(F.col("filer") == "HOT").select(
-        F.spark_partition_id()).distinct().count()
-    assert pieces > 1
+    got = P.ranked_within(df, "filer", -F.floor(F.col("score") / 10), order)
     expected = df.withColumn("_rank", F.row_number().over(Window.partitionBy("filer").orderBy(*order)))
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
