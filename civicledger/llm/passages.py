@@ -1,7 +1,7 @@
 """Passages that repeat across documents, word for word or with changes.
 
 All texts together count as one long row of words, so a place is one number.
-From every stretch of 6 five-word shingles the one with the smallest hash is
+From every stretch of 7 five-word shingles the one with the smallest hash is
 a seed. A seed's occurrences are matched to its first one only, which keeps
 the matches of a passage with very many copies as few as its occurrences.
 Between a document and an earlier one, matches are chained: the best chain
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from civicledger.llm.runtime import parts_of, ship_code, stored
 
 SHINGLE = 5
-STRETCH = 6
+STRETCH = 7
 SKIP_COST = 0.05
 LONGEST_SKIP = 30
 MARGIN = SHINGLE + STRETCH
@@ -193,12 +193,12 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, id_column: str = "
             F.length("words") > 0), "word-places")
 
     occurrences = texts.select("row", F.explode(F.arrays_zip("seeds", "places")).alias("s")).select(
-        F.col("s.seeds").alias("seed"), "row", (F.col("row") + F.col("s.places")).alias("at"))
+        F.col("s.seeds").alias("seed"), "row", F.col("s.places").cast("int").alias("place"))
     first = occurrences.groupBy("seed").agg(
-        F.min("row").alias("source"), F.min("at").alias("source_at"), F.max("row").alias("last")).where(
+        F.min("row").alias("source"), F.min(F.col("row") + F.col("place")).alias("source_at"), F.max("row").alias("last")).where(
             F.col("last") > F.col("source")).drop("last")
     matches = occurrences.join(first, "seed").where(F.col("row") > F.col("source")).select(
-        "row", "source", "at", "source_at")
+        "row", "source", (F.col("row") + F.col("place")).alias("at"), "source_at")
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = np.zeros((0, 4), np.int64)

@@ -24,7 +24,7 @@ from civicledger.llm.runtime import parts_of, ship_code
 
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
-CACHE_WORDS = 500_000
+CACHE_WORDS = 300_000
 CACHED_LENGTH = 64
 
 

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 _WORDS = re.compile(r"[ \n]*[^ \n]+|[ \n]+").findall
 _OTHER_SPACE = re.compile(r"[^\S \n]").search
 _ANY_SPACE = re.compile(r"\s").search
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 400_000
 CACHED_LENGTH = 64
 FIRST = "\0"  # marks a text's first word, which has no space before it
 BREAK = "\1"  # stands between words that are encoded together
