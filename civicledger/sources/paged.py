@@ -86,6 +86,8 @@ class SavedPagesTransport:
         keys = [f"{k}={v}" for k, v in params.items() if k not in self._PAGING]
         folder = "/".join([f"{self.root}/{collection}", *keys, f"page={page}"])
         files = sorted(glob.glob(f"{folder}/*.json"))
+        if keys and not glob.glob(f"{folder.rpartition('/')[0]}/*"):
+            return {"hasNextPage": False}  # nothing was saved under this key: it has no records
         if not files:
             raise FileNotFoundError(f"no saved page in {folder}")
         envelope = {}
