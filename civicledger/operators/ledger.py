@@ -24,19 +24,20 @@ from civicledger import functions as X
 from civicledger.config import DEFAULT, Settings
 from civicledger.operators.flatten import conform_roster, flatten_filers, flatten_filings, transaction_columns
 from civicledger.operators.lookups import code_types, last_filing_deadline, skip_listed_filings
-from civicledger.operators.reconcile import reconcile_transactions
+from civicledger.operators.reconcile import filings_with_lines, owned_runs, reconcile_transactions
 from civicledger.schemas import CONTRIBUTION_COLUMNS, EXPENDITURE_COLUMNS, LEDGER_COLUMNS
 
 
 def build_ledger(roster: DataFrame, filers: DataFrame, filings: DataFrame, reconciled: DataFrame,
-                 expn_codes: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+                 expn_codes: DataFrame, settings: Settings = DEFAULT, with_lines: DataFrame | None = None) -> DataFrame:
     """31-column ledger from conformed roster rows and reconciled raw lines.
 
     The left join of committee filings to lines is written as its two parts:
     an inner join, where the small committee side can be broadcast so the
     lines stream through without a shuffle, plus the committee rows whose
     filing has no line, found with an anti join against the distinct filing
-    ids of the lines and padded with nulls.
+    ids of the lines and padded with nulls. A caller that has those ids
+    passes them as ``with_lines`` (one column).
     """
     lines = reconciled.select(*transaction_columns(settings)).join(code_types(expn_codes), "expn_code", "left")
     committees = (
@@ -45,7 +46,7 @@ def build_ledger(roster: DataFrame, filers: DataFrame, filings: DataFrame, recon
         .join(flatten_filings(filings, settings).withColumnRenamed("form", "filing_form"), "filer_nid", "left")
     )
     matched = committees.join(lines, "filing_nid", "inner")
-    with_lines = reconciled.select(F.col("filingNid").alias("_with_lines")).distinct()
+    with_lines = (reconciled.select("filingNid").distinct() if with_lines is None else with_lines).toDF("_with_lines")
     unmatched = committees.join(with_lines, F.col("filing_nid") == F.col("_with_lines"), "left_anti")
     padding = [F.lit(None).cast(lines.schema[c].dataType).alias(c) for c in lines.columns if c != "filing_nid"]
     joined = matched.unionByName(unmatched.select(*committees.columns, *padding))
@@ -57,8 +58,10 @@ def build_ledger(roster: DataFrame, filers: DataFrame, filings: DataFrame, recon
 def ledger_from_raw(roster: DataFrame, filers: DataFrame, filings: DataFrame, transactions: DataFrame,
                     expn_codes: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Leave out skip-listed filings, reconcile raw lines against the raw filings, then build the ledger."""
-    reconciled = reconcile_transactions(skip_listed_filings(transactions, settings.skip_filings), filings, settings)
-    return build_ledger(roster, filers, filings, reconciled, expn_codes, settings)
+    lines = skip_listed_filings(transactions, settings.skip_filings)
+    runs = owned_runs(filings, settings)
+    return build_ledger(roster, filers, filings, reconcile_transactions(lines, filings, settings, runs), expn_codes, settings,
+                        filings_with_lines(lines, runs, settings))
 
 
 def is_regular_contribution(settings: Settings = DEFAULT) -> Column:

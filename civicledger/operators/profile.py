@@ -93,16 +93,20 @@ def duplicate_transaction_rows(transactions: DataFrame) -> DataFrame:
 
 
 def amended_amount_changes(transactions: DataFrame) -> DataFrame:
-    """Line ids that appear on several filings of a filer with differing amounts."""
-    rows = complete_transactions(transactions).select(
+    """Line ids that appear on several filings of a filer with differing amounts.
+
+    Least and greatest values tell which ids change, so filings are counted for those only.
+    """
+    lines = complete_transactions(transactions).select(
         F.col("filerNid").alias("filer_nid"), F.col("transaction.tranId").alias("tran_id"),
-        F.col("filingNid"), F.col("calculatedAmount")).distinct()
-    return (
-        rows.groupBy("filer_nid", "tran_id")
-        .agg(F.count_distinct("filingNid").alias("filings"),
-             F.count_distinct("calculatedAmount").alias("_amounts"),
-             F.min("calculatedAmount").alias("min_amount"),
-             F.max("calculatedAmount").alias("max_amount"))
-        .where((F.col("filings") >= 2) & (F.col("_amounts") >= 2))
-        .drop("_amounts")
+        F.col("filingNid").alias("_filing"), F.col("calculatedAmount").alias("_amount"))
+    changed = (
+        lines.groupBy("filer_nid", "tran_id")
+        .agg(F.min("_filing").alias("_first"), F.max("_filing").alias("_last"),
+             F.min("_amount").alias("min_amount"), F.max("_amount").alias("max_amount"))
+        .where("_first < _last and min_amount < max_amount")
+        .select(F.col("filer_nid").alias("_filer"), F.col("tran_id").alias("_id"), "min_amount", "max_amount")
     )
+    same = F.col("filer_nid").eqNullSafe(F.col("_filer")) & F.col("tran_id").eqNullSafe(F.col("_id"))
+    return lines.join(changed, same).groupBy("filer_nid", "tran_id", "min_amount", "max_amount").agg(
+        F.count_distinct("_filing").alias("filings")).select("filer_nid", "tran_id", "filings", "min_amount", "max_amount")

@@ -37,7 +37,13 @@ def owned_runs(filings: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
 
 def mark_reconciled(transactions: DataFrame, runs: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Lines with a transaction record, each with ``_day`` and ``_kept``."""
-    lines = complete_transactions(transactions).withColumn("_day", transaction_day())
+    lines = complete_transactions(transactions).withColumns({
+        "_day": transaction_day(), "_late": F.col("transaction.recType").eqNullSafe(settings.late_record_type)})
+    return _mark_kept(lines, runs).drop("_late")
+
+
+def _mark_kept(lines: DataFrame, runs: DataFrame) -> DataFrame:
+    """Add ``_kept`` to rows with ``filingNid``, ``_day`` and ``_late``."""
     r = runs.select(F.col("filing_nid").alias("_run_filing"), F.col("lo").alias("_run_lo"),
                     F.col("hi").alias("_run_hi"))
     joined = lines.join(
@@ -45,7 +51,7 @@ def mark_reconciled(transactions: DataFrame, runs: DataFrame, settings: Settings
         (F.col("filingNid") == F.col("_run_filing")) & F.col("_day").between(F.col("_run_lo"), F.col("_run_hi")),
         "left",
     )
-    exempt = F.col("_day").isNull() | F.col("transaction.recType").eqNullSafe(settings.late_record_type)
+    exempt = F.col("_day").isNull() | F.col("_late")
     return joined.withColumn("_kept", exempt | F.col("_run_filing").isNotNull()).drop(
         "_run_filing", "_run_lo", "_run_hi")
 
@@ -57,6 +63,13 @@ def reconcile_transactions(transactions: DataFrame, filings: DataFrame, settings
     return mark_reconciled(transactions, runs, settings).where("_kept").select(*RAW_TRANSACTION_COLUMNS)
 
 
+def filings_with_lines(transactions: DataFrame, runs: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Distinct ids of filings with a line that counts, from each filing's distinct days."""
+    late = F.col("transaction.recType").eqNullSafe(settings.late_record_type)
+    days = complete_transactions(transactions).select("filingNid", transaction_day().alias("_day"), late.alias("_late")).distinct()
+    return _mark_kept(days, runs).where("_kept").select("filingNid").distinct()
+
+
 def dropped_by_reconciliation(transactions: DataFrame, filings: DataFrame,
                               settings: Settings = DEFAULT) -> DataFrame:
     """Every removed line with the filing that owns its day and the reason for removal.

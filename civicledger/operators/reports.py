@@ -152,27 +152,3 @@ def preview_contributions(contributions: DataFrame, n: int = 5) -> DataFrame:
     order = [F.col(c).asc_nulls_last() for c in (*PREVIEW_ORDER, *rest)]
     return contributions.orderBy(*order).limit(n).select(
         "tran_id", "filing_id", "contributor_name", "amount", "receipt_date", total.alias("total_rows"))
-
-
-def committee_activity_summary(ledger: DataFrame, copies: Column, expenditure_form: str = "F460E") -> DataFrame:
-    """Per committee and election year: contributions received, money spent and the difference.
-
-    One aggregation over the ledger: each row counts as many times as it
-    appears among the published contributions (``copies``), and schedule E
-    rows count as expenditures. A (committee, year) appears when it has a
-    contribution row or an expenditure row.
-    """
-    weight = copies
-    spent_row = F.col("form") == expenditure_form
-    zero = F.lit(0).cast(MONEY)
-    sums = ledger.groupBy("filer_id", "election_year").agg(
-        F.sum(weight).alias("_copies"),
-        F.sum(F.when(F.col("tran_id").isNotNull(), weight).otherwise(0)).alias("contributions"),
-        F.coalesce(F.sum(F.col("amount") * weight).cast(MONEY), zero).alias("received"),
-        F.count_if(spent_row).alias("_spent_rows"),
-        F.count_if(spent_row & F.col("tran_id").isNotNull()).alias("payments"),
-        F.coalesce(F.sum(F.when(spent_row, F.col("amount"))).cast(MONEY), zero).alias("spent"),
-    )
-    return sums.where((F.col("_copies") > 0) | (F.col("_spent_rows") > 0)).select(
-        "filer_id", "election_year", F.col("contributions").cast("bigint"), "received",
-        F.col("payments").cast("bigint"), "spent", (F.col("received") - F.col("spent")).cast(MONEY).alias("net"))

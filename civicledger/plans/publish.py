@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicledger.config import DEFAULT_AS_OF
 from civicledger.operators import ledger as L
-from civicledger.operators import lookups as LK
 from civicledger.operators import reports as Q
 from civicledger.session import scratch_path
 from civicledger.sinks.files import write_csv
@@ -106,9 +105,3 @@ def approx_amount_quantiles(spark: SparkSession, root: str, as_of: date = DEFAUL
 
 def preview_contributions(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF, n: int = 5) -> DataFrame:
     return Q.preview_contributions(contributions(spark, root, as_of), n)
-
-
-def committee_activity_summary(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Contributions received, money spent and the difference per committee and election year."""
-    cutoff = LK.last_filing_deadline(Tables(spark, root).deadlines(), as_of)
-    return Q.committee_activity_summary(ledger(spark, root), L.contribution_copies(cutoff))
