@@ -6,6 +6,7 @@ import os
 import tempfile
 import zipfile
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,25 @@ def parts_of(batches: Iterator[pa.RecordBatch], rows: int = 2048) -> Iterator[pa
             yield batch.slice(first, rows)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings that hold for the writes made inside, and then go back to what they were."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+# The shuffle files of a table are deleted as soon as it is written, not when the driver next collects garbage.
+BRIEF_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Long texts go to Python a few megabytes at a time, however many rows that is.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
+
+
 def stored(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
     """Write ``df`` to a new folder on shared storage and read it back: the frame and its path.
 
@@ -49,7 +69,8 @@ def stored(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
     """
     spark = df.sparkSession
     path = scratch_path(spark, purpose)
-    df.write.option("compression", "zstd").parquet(path)
+    with settings(spark, BRIEF_SHUFFLES | SMALL_BATCHES):
+        df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path), path
 
 

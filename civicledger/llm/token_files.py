@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civicledger.llm.runtime import parts_of, remove_stored, ship_code, stored
+from civicledger.llm.runtime import BRIEF_SHUFFLES, parts_of, remove_stored, settings, ship_code, stored
 from civicledger.llm.tokens import encoder_for
 
 BLOCK_TOKENS = 1 << 18
@@ -132,7 +132,8 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int,
             yield block()
 
     ordered = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(blocks, BLOCK_SCHEMA).write.option("compression", "zstd").parquet(f"{path}/blocks")
+    with settings(spark, BRIEF_SHUFFLES):
+        ordered.mapInArrow(blocks, BLOCK_SCHEMA).write.option("compression", "zstd").parquet(f"{path}/blocks")
     remove_stored(spark, scratch)
 
 

@@ -15,6 +15,7 @@ from civicledger.llm.fingerprints import near_duplicate_texts
 from civicledger.llm.packing import pack_documents
 from civicledger.llm.passages import remove_passages, repeated_passages
 from civicledger.llm.quality import good_documents
+from civicledger.llm.runtime import BRIEF_SHUFFLES, SMALL_BATCHES, settings
 from civicledger.llm.tokens import read_definition
 from civicledger.session import scratch_path
 
@@ -55,6 +56,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         path = scratch_path(spark, name.replace(" ", "-"))
-        stage(spark, docs, sf_dir).write.parquet(path)
+        with settings(spark, BRIEF_SHUFFLES | SMALL_BATCHES):
+            stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
