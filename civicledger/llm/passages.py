@@ -2,8 +2,11 @@
 
 All texts together count as one long row of words, so a place is one number.
 From every stretch of 7 five-word shingles the one with the smallest hash is
-a seed. A seed's occurrences are matched to its first one only, which keeps
-the matches of a passage with very many copies as few as its occurrences.
+a seed, and so is one from every stretch of 7 twenty-word shingles. A seed's
+occurrences are matched to its first one only, which keeps the matches of a
+passage with very many copies as few as its occurrences. Short shingles find
+changed passages, but may have occurred first in texts that share nothing
+else; a long one leads to a text with a piece that counts by itself.
 Between a document and an earlier one, matches are chained: the best chain
 that ends in a match is found in a Fenwick tree over places in the earlier
 text, where the words skipped in either text count as costs. Each chain is then
@@ -15,6 +18,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +27,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicledger.llm.runtime import parts_of, ship_code, stored
+from civicledger.llm.runtime import parts_of, remove_stored, ship_code, stored
 
 SHINGLE = 5
 STRETCH = 7
+LONG_STRETCH = 7
+SLICES = 4
 SKIP_COST = 0.05
 LONGEST_SKIP = 30
-MARGIN = SHINGLE + STRETCH
+MARGIN = LONGEST_SKIP
 LEAST_SIMILARITY = 0.8
 LEAST_PIECE = 20
 
@@ -38,27 +44,56 @@ _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
 
 
 def word_codes(text: bytes | None) -> np.ndarray:
-    """A 32-bit hash of each word between ASCII white space, A-Z in lower case."""
+    """A 16-bit hash of each word between ASCII white space, A-Z in lower case."""
     words = (text or b"").lower().split()
-    return np.fromiter(map(xxhash.xxh32_intdigest, words), "<u4", len(words))
+    return np.fromiter(map(xxhash.xxh32_intdigest, words), "<u4", len(words)).astype("<u2")
 
 
-def seeds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and places of the shingles that are smallest in a stretch."""
-    n = len(codes) - SHINGLE + 1
-    if n < 1:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    hashes = np.zeros(n, np.uint64)
-    for i, factor in enumerate(_FACTORS):
-        hashes += codes[i:i + n] * factor
+def _mixed(parts: list[np.ndarray]) -> np.ndarray:
+    hashes = np.zeros(len(parts[-1]), np.uint64)
+    for part, factor in zip(parts, _FACTORS):
+        hashes += part[:len(hashes)] * factor
     hashes ^= hashes >> np.uint64(32)
     hashes *= _FACTORS[0]
-    hashes ^= hashes >> np.uint64(29)
-    stretches = np.lib.stride_tricks.sliding_window_view(hashes, min(n, STRETCH))
-    at = np.unique(stretches.argmin(axis=1) + np.arange(len(stretches)))
-    chosen = hashes[at]
-    new = np.append(True, chosen[1:] != chosen[:-1])  # one seed for a run of one repeated shingle
-    return chosen[new].view(np.int64), at[new]
+    return hashes ^ hashes >> np.uint64(29)
+
+
+def _smallest(hashes: np.ndarray, stretch: int) -> np.ndarray:
+    """Places of the hashes that are smallest in any ``stretch`` of them."""
+    n = len(hashes) - stretch + 1
+    if n < 1:
+        return np.zeros(0, np.int64)
+    least = hashes[:n].copy()
+    for i in range(1, stretch):
+        np.minimum(least, hashes[i:i + n], out=least)
+    most = np.zeros(len(hashes), np.uint64)
+    for i in range(stretch):
+        np.maximum(most[i:i + n], least, out=most[i:i + n])
+    return np.flatnonzero(most == hashes)
+
+
+def seeds(codes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes and places of the seeds in texts that follow each other, and which of them are long.
+
+    ``ends`` has the place after each text; no seed reaches over it.
+    """
+    if len(codes) < LEAST_PIECE:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
+    n = len(codes) - SHINGLE + 1
+    short = _mixed([codes[i:i + n].astype(np.uint64) for i in range(SHINGLE)])
+    n = len(codes) - LEAST_PIECE + 1
+    long = _mixed([short[i:i + n] for i in range(0, LEAST_PIECE, SHINGLE)])
+    text = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
+    room = ends[text] - np.arange(len(codes))
+    found = []
+    for hashes, words, stretch in ((short, SHINGLE, STRETCH), (long, LEAST_PIECE, LONG_STRETCH)):
+        hashes[room[:len(hashes)] < words] = np.iinfo(np.uint64).max
+        at = _smallest(hashes, stretch)
+        at = at[room[at] >= words]
+        chosen = hashes[at]
+        new = np.append(True, (np.diff(chosen) != 0) | (np.diff(text[at]) != 0))[:len(at)]  # one seed for a run of one repeated shingle
+        found.append((chosen[new].view(np.int64), at[new], np.full(new.sum(), words == LEAST_PIECE)))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def chains(xs: list[int], ys: list[int]) -> list[list[int]]:
@@ -175,35 +210,54 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, id_column: str = "
         at = TaskContext.get().partitionId() << 40
         for part in parts_of(batches):
             codes = [word_codes(text) for text in part.column(2).to_pylist()]
-            found = [seeds(c) for c in codes]
-            ends = np.cumsum([0] + [len(f[0]) for f in found])
             starts = at + np.cumsum([0] + [len(c) for c in codes])
-            lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(x)))
-                     for x in zip(*found)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(starts[:-1]), part.column(0), part.column(1),
-                 pa.array([c.astype("<u2").tobytes() for c in codes], pa.binary()), *lists],
-                ["row", "doc_id", "text_hash", "words", "seeds", "places"])
+                [pa.array(starts[:-1]), part.column(0), part.column(1), pa.array([c.tobytes() for c in codes], pa.binary())],
+                ["row", "doc_id", "text_hash", "words"])
             at = int(starts[-1])
 
     text = F.col(text_column).cast("string")
     rows = docs.select(F.col(id_column).cast("long"), F.xxhash64(text), text.cast("binary"))
-    texts, _ = stored(rows.mapInArrow(
-        place, "row long, doc_id long, text_hash long, words binary, seeds array<long>, places array<long>").where(
-            F.length("words") > 0), "word-places")
-
-    occurrences = texts.select("row", F.explode(F.arrays_zip("seeds", "places")).alias("s")).select(
-        F.col("s.seeds").alias("seed"), "row", F.col("s.places").cast("int").alias("place"))
-    first = occurrences.groupBy("seed").agg(
-        F.min("row").alias("source"), F.min(F.col("row") + F.col("place")).alias("source_at"), F.max("row").alias("last")).where(
-            F.col("last") > F.col("source")).drop("last")
-    matches = occurrences.join(first, "seed").where(F.col("row") > F.col("source")).select(
-        "row", "source", (F.col("row") + F.col("place")).alias("at"), "source_at")
+    texts, _ = stored(rows.mapInArrow(place, "row long, doc_id long, text_hash long, words binary").where(
+        F.length("words") > 0), "word-places")
+
+    def seeds_of(part: int):
+        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                words = batch.column(1).to_pylist()
+                ends = np.cumsum([len(w) // 2 for w in words], dtype=np.int64)
+                found, at, long = seeds(np.frombuffer(b"".join(words), "<u2"), ends)
+                mine = found % SLICES == part
+                found, at, long = found[mine], at[mine], long[mine]
+                text = np.searchsorted(ends, at, "right")
+                row = batch.column(0).to_numpy()[text]
+                place = at - np.append(0, ends)[text]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found), pa.array(row), pa.array(place.astype(np.int32)), pa.array(long)],
+                    ["seed", "row", "place", "long"])
+        return find
+
+    # A slice of the seeds at a time, so that only its shuffle files lie on disk.
+    slices = []
+    for part in range(SLICES):
+        occurrences, path = stored(texts.select("row", "words").mapInArrow(
+            seeds_of(part), "seed long, row long, place int, long boolean"), "passage-seeds")
+        first = occurrences.groupBy("seed").agg(
+            F.min("row").alias("source"), F.min(F.col("row") + F.col("place")).alias("source_at"), F.max("row").alias("last")).where(
+                F.col("last") > F.col("source")).drop("last")
+        slices.append(stored(occurrences.join(first, "seed").where(F.col("row") > F.col("source")).select(
+            "row", "source", (F.col("row") + F.col("place")).alias("at"), "source_at", "long"), "passage-matches")[0])
+        remove_stored(docs.sparkSession, path)
+    # A long match counts as two neighbouring short ones, which make a chain by themselves.
+    step = F.explode(F.when(F.col("long"), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))))
+    matches = reduce(DataFrame.union, slices).withColumn("step", step).select(
+        "row", "source", (F.col("at") + F.col("step")).alias("at"), (F.col("source_at") + F.col("step")).alias("source_at"))
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = np.zeros((0, 4), np.int64)
 
         def chained(rows: np.ndarray) -> pa.RecordBatch:
+            rows = rows[np.append(True, (np.diff(rows, axis=0) != 0).any(axis=1))]
             bounds = np.flatnonzero((np.diff(rows[:, :2], axis=0) != 0).any(axis=1)) + 1
             out = []
             for group in np.split(rows, bounds):

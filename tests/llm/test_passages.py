@@ -66,6 +66,20 @@ def test_planted_passages(spark):
     assert all(left[i] == texts[i] for i in texts if i not in found)
 
 
+def test_passage_of_words_seen_before_elsewhere(spark):
+    rng = random.Random(4)
+    docs, copies = [], []
+    for _ in range(60):
+        passage = words(rng, 55)
+        # Every six words in a row have occurred before, each in a text of its own.
+        docs += [words(rng, 30) + passage[i:i + 6] + words(rng, 30) for i in range(50)]
+        docs.append(words(rng, 40) + passage + words(rng, 40))
+        copies.append(words(rng, 20) + passage + words(rng, 20))
+    frame = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(docs + copies)], "doc_id long, text string").coalesce(1)
+    found = {r.doc_id: (r.start_word, r.n_words, r.source_doc_id) for r in repeated_passages(frame).collect()}
+    assert found == {len(docs) + i: (20, 55, 51 * i + 50) for i in range(60)}
+
+
 def test_odd_texts(spark):
     docs = odd_documents(spark)
     assert {r.doc_id for r in repeated_passages(docs).collect()} == set()
