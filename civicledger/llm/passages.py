@@ -6,7 +6,8 @@ a seed, and so is one from every stretch of 7 twenty-word shingles. A seed's
 occurrences are matched to its first one only, which keeps the matches of a
 passage with very many copies as few as its occurrences. Short shingles find
 changed passages, but may have occurred first in texts that share nothing
-else; a long one leads to a text with a piece that counts by itself.
+else; a long one leads to a text with a piece that counts by itself. A line
+repeated over and over has few different shingles; its long ones cover it.
 Between a document and an earlier one, matches are chained: the best chain
 that ends in a match is found in a Fenwick tree over places in the earlier
 text, where the words skipped in either text count as costs. Each chain is then
@@ -91,7 +92,9 @@ def seeds(codes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         at = _smallest(hashes, stretch)
         at = at[room[at] >= words]
         chosen = hashes[at]
-        new = np.append(True, (np.diff(chosen) != 0) | (np.diff(text[at]) != 0))[:len(at)]  # one seed for a run of one repeated shingle
+        new = np.append(True, (np.diff(chosen) != 0) | (np.diff(text[at]) != 0))[:len(at)]
+        if words == LEAST_PIECE:  # of a run of one repeated shingle, as many as cover it, and the last
+            new |= np.append(np.diff(at // (LEAST_PIECE // 2)) != 0, True)[:len(at)] | np.append(new[1:], True)[:len(at)]
         found.append((chosen[new].view(np.int64), at[new], np.full(new.sum(), words == LEAST_PIECE)))
     return tuple(map(np.concatenate, zip(*found)))
 

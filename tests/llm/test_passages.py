@@ -80,6 +80,18 @@ def test_passage_of_words_seen_before_elsewhere(spark):
     assert found == {len(docs) + i: (20, 55, 51 * i + 50) for i in range(60)}
 
 
+def test_blocks_of_one_repeated_line(spark):
+    rng = random.Random(6)
+    docs, expected = [], {}
+    for n in range(1, 12):
+        line = words(rng, n)
+        block = (line * 80)[:80]
+        docs += [block, block, words(rng, 40) + block + words(rng, 40), (line * 8000)[:8000]]
+        expected |= {len(docs) - 3: (0, 80), len(docs) - 2: (40, 80), len(docs) - 1: (0, 8000)}
+    frame = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(docs)], "doc_id long, text string").coalesce(1)
+    assert {r.doc_id: (r.start_word, r.n_words) for r in repeated_passages(frame).collect()} == expected
+
+
 def test_odd_texts(spark):
     docs = odd_documents(spark)
     assert {r.doc_id for r in repeated_passages(docs).collect()} == set()
