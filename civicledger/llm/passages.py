@@ -1,7 +1,7 @@
 """Passages that repeat across documents, word for word or with changes.
 
 All texts together count as one long row of words, so a place is one number.
-From every stretch of 7 five-word shingles the one with the smallest hash is
+From every stretch of 3 five-word shingles the one with the smallest hash is
 a seed, and so is one from every stretch of 7 twenty-word shingles. A seed's
 occurrences are matched to its first one only, which keeps the matches of a
 passage with very many copies as few as its occurrences. Short shingles find
@@ -31,13 +31,14 @@ from pyspark.sql import functions as F
 from civicledger.llm.runtime import parts_of, remove_stored, ship_code, stored
 
 SHINGLE = 5
-STRETCH = 7
+STRETCH = 3
 LONG_STRETCH = 7
 SLICES = 4
 SKIP_COST = 0.05
 LONGEST_SKIP = 30
-MARGIN = LONGEST_SKIP
+MARGIN = 50
 LEAST_SIMILARITY = 0.8
+LOW_PRICE = 1.0
 LEAST_PIECE = 20
 
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63,
@@ -176,21 +177,27 @@ def align(a: np.ndarray, b: np.ndarray, xs: np.ndarray, ys: np.ndarray) -> np.nd
 
 
 def similar_stretches(same: np.ndarray, least_words: int = LEAST_PIECE) -> list[tuple[int, int]]:
-    """Stretches of at least ``least_words`` of which four words in five agree, the best first."""
-    price = LEAST_SIMILARITY / (1 - LEAST_SIMILARITY)
+    """Stretches of at least ``least_words`` of which four words in five agree, the best first.
+
+    A low price for words that differ finds where a changed passage ends; where
+    too few words agree in between, the full price splits it.
+    """
+    full = LEAST_SIMILARITY / (1 - LEAST_SIMILARITY)
     found = []
-    waiting = [(0, len(same))]
+    waiting = [(0, len(same), LOW_PRICE)]
     while waiting:
-        low, high = waiting.pop()
+        low, high, price = waiting.pop()
         if high - low < least_words:
             continue
         sums = np.append(0.0, np.cumsum(np.where(same[low:high], 1.0, -price)))
         lowest = np.minimum.accumulate(sums)
         end = int(np.argmax(sums - lowest))
         start = int(np.argmin(sums[:end + 1]))
-        if end - start >= least_words:
+        if price < full and same[low + start:low + end].sum() < LEAST_SIMILARITY * (end - start):
+            waiting.append((low, high, full))
+        elif end - start >= least_words:
             found.append((low + start, low + end))
-            waiting += [(low, low + start), (low + end, high)]
+            waiting += [(low, low + start, price), (low + end, high, price)]
     return found
 
 

@@ -92,6 +92,22 @@ def test_blocks_of_one_repeated_line(spark):
     assert {r.doc_id: (r.start_word, r.n_words) for r in repeated_passages(frame).collect()} == expected
 
 
+def test_short_passages_with_a_fifth_changed(spark):
+    rng = random.Random(8)
+    docs, copies = [], []
+    for i in range(400):
+        passage = words(rng, 60)
+        changed = list(passage)
+        for k in rng.sample(range(2, 58), 12):
+            changed[k] = "new" + str(rng.random())
+        docs.append(words(rng, 40) + passage + words(rng, 40))
+        copies.append(words(rng, 40) + changed + words(rng, 40))
+    frame = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(docs + copies)], "doc_id long, text string").coalesce(1)
+    found = {r.doc_id: r.source_doc_id for r in repeated_passages(frame).collect()}
+    assert all(i == source + 400 for i, source in found.items())
+    assert len(found) >= 0.97 * 400
+
+
 def test_odd_texts(spark):
     docs = odd_documents(spark)
     assert {r.doc_id for r in repeated_passages(docs).collect()} == set()
