@@ -15,7 +15,7 @@ from civicledger.llm.fingerprints import near_duplicate_texts
 from civicledger.llm.packing import pack_documents
 from civicledger.llm.passages import remove_passages, repeated_passages
 from civicledger.llm.quality import good_documents
-from civicledger.llm.runtime import BRIEF_SHUFFLES, SMALL_BATCHES, settings
+from civicledger.llm.runtime import BRIEF_SHUFFLES, SMALL_BATCHES, settings, stored
 from civicledger.llm.tokens import read_definition
 from civicledger.session import scratch_path
 
@@ -26,9 +26,18 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents whose fingerprints lie within three bits, the one with the smallest id."""
-    groups = near_duplicate_texts(docs, shingle_words=3, max_distance=3)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """Of documents whose fingerprints lie within three bits, the one with the smallest id.
+
+    Rows are told apart by a key of their own, since ids may be missing or repeated.
+    """
+    rows, _ = stored(docs.select(F.monotonically_increasing_id().alias("row_key"), F.struct("*").alias("doc")), "keyed-documents")
+    texts = rows.select("row_key", "doc.doc_id", "doc.text")
+    groups = near_duplicate_texts(texts, shingle_words=3, max_distance=3, id_column="row_key").select(
+        F.col("doc_id").alias("row_key"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    kept = texts.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(
+        F.min(order).getField("row_key").alias("row_key"))
+    return rows.join(kept, "row_key", "left_semi").select("doc.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
