@@ -210,7 +210,9 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, id_column: str = "
     ``source_doc_id``, the document that shares most of it. The first text with
     a passage, in the order of the table, keeps it and gets no row. Pieces that
     touch become one passage, also if they come from different texts. Words
-    are compared with A-Z in lower case. Repeated rows of one document aren't
+    are compared with A-Z in lower case. A changed passage is found by runs of
+    five words left as they were; one changed at every fifth word has none and
+    is missed. Repeated rows of one document aren't
     held against each other; null and empty texts have no passages; other
     columns are ignored.
     """
