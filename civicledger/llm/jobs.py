@@ -11,10 +11,12 @@ from civicledger.llm.archives import read_archives, write_archives
 from civicledger.llm.fingerprints import near_duplicate_texts
 from civicledger.llm.language_model import score_texts
 from civicledger.llm.lengths import context_totals, length_histogram
+from civicledger.llm.main_text import main_texts
 from civicledger.llm.packing import pack_documents
 from civicledger.llm.passages import repeated_passages
 from civicledger.llm.pieces import encode_pieces
 from civicledger.llm.quality import score_features, text_features
+from civicledger.llm.ranked_search import rank_texts
 from civicledger.llm.runtime import stored
 from civicledger.llm.token_files import read_token_files, write_token_files
 from civicledger.llm.tokens import read_definition
@@ -93,3 +95,13 @@ def page_archives(spark: SparkSession, root: str) -> DataFrame:
 def passages_seen_before(spark: SparkSession, root: str) -> DataFrame:
     """Passages of 50 words and more that an earlier document holds, too, word for word or with changes."""
     return repeated_passages(spark.read.parquet(f"{root}/documents.parquet")).drop("text_hash")
+
+
+def documents_for_items(spark: SparkSession, root: str) -> DataFrame:
+    """The fifty documents that best match each benchmark item's words."""
+    return rank_texts(spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/benchmark.parquet"), k=50)
+
+
+def page_main_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article of every page, without what frames it."""
+    return main_texts(spark.read.parquet(f"{root}/pages.parquet")).withColumn("n_chars", F.char_length("text").cast("long"))
