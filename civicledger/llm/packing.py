@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicledger.llm.runtime import parts_of, ship_code
-from civicledger.llm.tokens import encoder_for
+from civicledger.llm.tokens import CACHE_WORDS, encoder_for
 
 WINDOW_TOKENS = 1 << 20
 TOKEN_COST = 1.0
@@ -67,7 +67,7 @@ def pack_lengths(lengths: list[int], sequence_length: int, token_cost: float = T
 
 
 def pack_documents(docs: DataFrame, definition: str, sequence_length: int = 1024, end_id: int = 0,
-                   id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+                   id_column: str = "doc_id", text_column: str = "text", cached_words: int = CACHE_WORDS) -> DataFrame:
     """One row per piece of a document, with its place in a sequence and its token ids.
 
     A document is its text's ids followed by ``end_id``, so an empty or null
@@ -75,12 +75,13 @@ def pack_documents(docs: DataFrame, definition: str, sequence_length: int = 1024
     sequence is filled from offset 0 without gaps. Repeated rows, and rows
     with a null id, are documents of their own. Other columns are ignored; an
     empty table gives no rows. ``token_ids`` holds little-endian unsigned
-    32-bit integers.
+    32-bit integers. Python workers stay, with their ``cached_words``, for as
+    long as later stages run; a job with more to do needs a smaller number.
     """
     end = end_id.to_bytes(4, "little")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_for(definition)
+        encoder = encoder_for(definition, cached_words)
         next_sequence = TaskContext.get().partitionId() << 40
         ids: list = []
         encoded: list[bytes] = []

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from civicledger.llm.runtime import ship_code, stored
 
 HEADS = 10_000
-CONTAINER = 20_000
+CONTAINER = 250
 TURNS_AT_ONCE = 4
 ID_BITS = 13
 ROWS = 8192

@@ -161,9 +161,11 @@ def score_features(featured: DataFrame, threshold: float = 0.5) -> DataFrame:
 def good_documents(docs: DataFrame, text_column: str = "text", threshold: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that are kept, with their own columns only.
 
-    Texts are read twice: to estimate the rules' accuracies, then to judge
-    each row where it lies, so no text is shuffled or joined.
+    Rows are stored with their features, which takes as much disk as they do:
+    the rules' accuracies are then estimated without reading a text, and each
+    row is judged where it lies, so no text is shuffled or joined. A null or
+    empty text has no words and goes; repeated rows are judged alike.
     """
     own = "__text_features"
-    kept = score_features(text_features(docs.select(F.struct("*").alias(own)), f"{own}.{text_column}"), threshold)
-    return kept.where("kept").select(f"{own}.*")
+    featured, _ = stored(text_features(docs.select(F.struct("*").alias(own)), f"{own}.{text_column}"), "text-features")
+    return score_features(featured, threshold).where("kept").select(f"{own}.*")

@@ -31,16 +31,17 @@ class TextEncoder:
     """Ids of texts as little-endian unsigned 32-bit integers.
 
     ``definition`` is the vocabulary's JSON text. Names of special tokens that
-    occur in a text are ordinary text.
+    occur in a text are ordinary text. A million ``cached_words`` take about 200 MB.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cached_words: int = CACHE_WORDS):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._words: dict[str, bytes | None] = {}
+        self._cached_words = cached_words
         one, two = (np.frombuffer(self._encode([text])[0], "<u4") for text in (f" a {BREAK} a", f" a  {BREAK} a"))
         self._drops_space = np.array_equal(one, two)
         alone = self._encode([" a"])[0]
@@ -71,7 +72,7 @@ class TextEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a null is an empty text."""
         texts = [text or "" for text in texts]
-        if len(self._words) > CACHE_WORDS:
+        if len(self._words) > self._cached_words:
             self._words.clear()
         if self._drops_space:
             lists = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
@@ -126,9 +127,9 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder_for(definition: str) -> TextEncoder:
+def encoder_for(definition: str, cached_words: int = CACHE_WORDS) -> TextEncoder:
     """This process's encoder for a vocabulary, kept from task to task."""
-    return TextEncoder(definition)
+    return TextEncoder(definition, cached_words)
 
 
 def read_definition(path: str) -> str:
