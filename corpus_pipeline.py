@@ -19,9 +19,15 @@ from civicledger.llm.runtime import BRIEF_SHUFFLES, SMALL_BATCHES, settings, sto
 from civicledger.llm.tokens import read_definition
 from civicledger.session import scratch_path
 
+# Workers keep their words between stages; the other stages need the memory.
+CACHED_WORDS = 200_000
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose weighed rules speak for them."""
+    """Documents whose weighed rules speak for them.
+
+    A null or empty text goes; ids don't matter, and repeated rows stay or go together.
+    """
     return good_documents(docs)
 
 
@@ -41,15 +47,21 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Texts without the passages that an earlier document has, and their new lengths."""
+    """Texts without the passages that an earlier document has, and their new lengths.
+
+    Every row stays, a null text as it is and rows with a null or repeated id each on their own.
+    """
     left = remove_passages(docs, repeated_passages(docs))
     return left.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of what is left, placed in sequences of 1024."""
+    """Token ids of what is left, placed in sequences of 1024.
+
+    A null or empty text is packed as its end token; rows with a null or repeated id are documents of their own.
+    """
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return pack_documents(docs, read_definition(path))
+    return pack_documents(docs, read_definition(path), cached_words=CACHED_WORDS)
 
 
 STAGES = [
