@@ -18,13 +18,13 @@ from civicledger.config import DEFAULT, Settings
 from civicledger.operators import ledger as L
 from civicledger.operators.flatten import complete_transactions, conform_roster, flatten_filers, flatten_filings
 from civicledger.operators.lookups import last_filing_deadline
-from civicledger.operators.periods import newness, periodic_filings
+from civicledger.operators.periods import newer_cover, newness, periodic_filings, running_totals
 from civicledger.operators.reconcile import mark_reconciled, owned_runs, reconcile_transactions, transaction_day
 
 MONEY = "decimal(28,2)"
 
 
-def _money(amount: Column) -> Column:
+def money(amount: Column) -> Column:
     return F.coalesce(F.sum(amount).cast(MONEY), F.lit(0).cast(MONEY))
 
 
@@ -56,7 +56,7 @@ def _daily(lines: DataFrame, *more: str) -> DataFrame:
     """Number and amount of lines per filing, schedule and day."""
     day = X.midnight(transaction_day()).alias("receipt_date")
     return lines.groupBy(F.col("filingNid").alias("filing_nid"), F.col("calTransactionType").alias("form"), day, *more).agg(
-        F.count(F.lit(1)).alias("lines"), _money(F.col("calculatedAmount")).alias("amount"))
+        F.count(F.lit(1)).alias("lines"), money(F.col("calculatedAmount")).alias("amount"))
 
 
 def committee_activity_summary(transactions: DataFrame, filings: DataFrame, filers: DataFrame, roster: DataFrame,
@@ -75,9 +75,9 @@ def committee_activity_summary(transactions: DataFrame, filings: DataFrame, file
     zero = F.lit(0)
     totals = marked.where("_received or _spent").groupBy("filer_id", "election_year").agg(
         F.sum(F.when(F.col("_received"), F.col("lines")).otherwise(zero)).alias("contributions"),
-        _money(F.when(F.col("_received"), F.col("amount"))).alias("received"),
+        money(F.when(F.col("_received"), F.col("amount"))).alias("received"),
         F.sum(F.when(F.col("_spent"), F.col("lines")).otherwise(zero)).alias("payments"),
-        _money(F.when(F.col("_spent"), F.col("amount"))).alias("spent"))
+        money(F.when(F.col("_spent"), F.col("amount"))).alias("spent"))
     return totals.withColumn("net", (F.col("received") - F.col("spent")).cast(MONEY))
 
 
@@ -109,7 +109,7 @@ def publication_audit(transactions: DataFrame, filings: DataFrame, filers: DataF
         F.lit("no_record").alias("outcome"), F.col("calTransactionType").alias("form"), F.lit(1).cast("long").alias("lines"),
         F.col("calculatedAmount").cast(MONEY).alias("amount"))
     return recorded.union(unrecorded).groupBy("outcome", "form").agg(
-        F.sum("lines").alias("lines"), _money(F.col("amount")).alias("amount"))
+        F.sum("lines").alias("lines"), money(F.col("amount")).alias("amount"))
 
 
 def table_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
@@ -140,7 +140,7 @@ def contest_fundraising(transactions: DataFrame, filings: DataFrame, filers: Dat
             F.sum(F.when(form == settings.expenditure_form, amount)).alias("_spent"))
     money = flatten_filers(filers, settings).join(totals, "filer_nid")
     sums = candidates.join(money, "filer_id", "left").groupBy("election_year", "office", "candidate").agg(
-        _money(F.col("_raised")).alias("raised"), _money(F.col("_spent")).alias("spent"))
+        money(F.col("_raised")).alias("raised"), money(F.col("_spent")).alias("spent"))
     contest = Window.partitionBy("election_year", "office")
     total = F.sum("raised").over(contest)
     return sums.withColumns({
@@ -149,20 +149,24 @@ def contest_fundraising(transactions: DataFrame, filings: DataFrame, filers: Dat
     })
 
 
+def filing_elections(filings: DataFrame, deadlines: DataFrame) -> DataFrame:
+    """Each ``filingNid`` with its ``election_date``: the first election on or after the day it was filed."""
+    # One entry per distinct election day, so the calendar stays small whatever the number of filings.
+    calendar = deadlines.agg(F.array_sort(F.collect_set("election_date"))).scalar()
+    filed = filings.groupBy("filingNid").agg(F.max(X.day_as_written(F.col("calculatedDate"))).alias("_filed")).withColumn(
+        "_calendar", calendar)
+    return filed.select("filingNid", F.get(F.filter("_calendar", lambda day: day >= F.col("_filed")), F.lit(0))
+                        .alias("election_date"))
+
+
 def election_cycle_totals(transactions: DataFrame, filings: DataFrame, deadlines: DataFrame,
                           settings: Settings = DEFAULT) -> DataFrame:
     """Contributions per committee and election, the first one on or after the day its report was filed."""
     per_filing = counted_lines(transactions, filings, settings.contribution_forms, settings).groupBy("filerNid", "filingNid").agg(
         F.count(F.lit(1)).alias("_lines"), F.sum("calculatedAmount").alias("_amount"))
-    # One entry per distinct election day, so the calendar stays small whatever the number of filings.
-    calendar = deadlines.agg(F.array_sort(F.collect_set("election_date"))).scalar()
-    filed = filings.groupBy("filingNid").agg(F.max(X.day_as_written(F.col("calculatedDate"))).alias("_filed")).withColumn(
-        "_calendar", calendar)
-    elections = filed.select("filingNid", F.get(F.filter("_calendar", lambda day: day >= F.col("_filed")), F.lit(0))
-                             .alias("election_date"))
-    return per_filing.join(elections, "filingNid", "left").groupBy(F.col("filerNid").alias("filer_nid"), "election_date").agg(
+    return per_filing.join(filing_elections(filings, deadlines), "filingNid", "left").groupBy(F.col("filerNid").alias("filer_nid"), "election_date").agg(
         F.count(F.lit(1)).alias("filings"), F.sum("_lines").alias("contributions"),
-        _money(F.col("_amount")).alias("total_amount")).select(
+        money(F.col("_amount")).alias("total_amount")).select(
             "filer_nid", "election_date", F.year("election_date").alias("election_year"), "filings", "contributions",
             "total_amount")
 
@@ -205,19 +209,21 @@ def reported_total_history(transactions: DataFrame, filings: DataFrame, settings
     lines = complete_transactions(transactions).where(F.col("calTransactionType").isin(*settings.contribution_forms)).distinct()
     exempt = F.col("transaction.recType").eqNullSafe(settings.late_record_type)
     daily = lines.groupBy(F.col("filingNid").alias("filing_nid"), F.when(~exempt, transaction_day()).alias("day")).agg(
-        F.count(F.lit(1)).alias("lines"), _money(F.col("calculatedAmount")).alias("amount"))
-    days = periods.where("from_date <= thru_date").withColumn("day", F.explode(F.sequence("from_date", "thru_date")))
-    # One partition holds the filings that cover one day of one committee.
-    next_filing = F.lead("filing_nid").over(Window.partitionBy("filer_nid", "day").orderBy(newness()))
-    dated = daily.join(days.select("filing_nid", "day", next_filing.alias("next")), ["filing_nid", "day"])
+        F.count(F.lit(1)).alias("lines"), money(F.col("calculatedAmount")).alias("amount"))
+    dated = daily.join(periods.select("filing_nid", "from_date", "thru_date"), "filing_nid").where(
+        F.col("day").between(F.col("from_date"), F.col("thru_date")))
+    replaced = newer_cover(periods, dated, newness()).select("filing_nid", "day", F.col("replaced_by.filing").alias("next"))
+    dated = dated.join(replaced, ["filing_nid", "day"])
     changes = (
         daily.where("day is null").select("filing_nid", "lines", "amount")
         .union(dated.select("filing_nid", "lines", "amount"))
         .union(dated.where("next is not null").select("next", -F.col("lines"), -F.col("amount")))
-        .groupBy("filing_nid").agg(F.sum("lines").alias("_lines"), _money(F.col("amount")).alias("_amount"))
+        .groupBy("filing_nid").agg(F.sum("lines").alias("_lines"), money(F.col("amount")).alias("_amount"))
     )
     change = F.coalesce("_amount", F.lit(0).cast(MONEY))
-    upto = Window.partitionBy("filer_nid").orderBy(newness()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return periods.join(changes, "filing_nid", "left").select(
-        "filer_nid", "filing_nid", "filed_at", F.sum(F.coalesce("_lines", F.lit(0))).over(upto).alias("lines"),
-        F.sum(change).over(upto).cast(MONEY).alias("total_amount"), change.alias("change"))
+    changed = periods.join(changes, "filing_nid", "left").select(
+        "filer_nid", "filing_nid", "filed_at", newness().alias("_key"), change.alias("change"),
+        F.coalesce("_lines", F.lit(0).cast("long")).alias("lines"), change.alias("total_amount"))
+    filed_on = F.coalesce(F.unix_date(F.to_date("filed_at")), F.lit(-2**31))
+    return running_totals(changed, "filer_nid", filed_on, [F.col("_key")], ["lines", "total_amount"]).select(
+        "filer_nid", "filing_nid", "filed_at", "lines", "total_amount", "change")

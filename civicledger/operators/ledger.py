@@ -24,13 +24,14 @@ from civicledger import functions as X
 from civicledger.config import DEFAULT, Settings
 from civicledger.operators.flatten import conform_roster, flatten_filers, flatten_filings, transaction_columns
 from civicledger.operators.lookups import code_types, last_filing_deadline, skip_listed_filings
-from civicledger.operators.reconcile import filings_with_lines, owned_runs, reconcile_transactions
+from civicledger.operators.reconcile import filings_with_lines, lines_of_filings, owned_runs
 from civicledger.schemas import CONTRIBUTION_COLUMNS, EXPENDITURE_COLUMNS, LEDGER_COLUMNS
 
 
 def build_ledger(roster: DataFrame, filers: DataFrame, filings: DataFrame, reconciled: DataFrame,
-                 expn_codes: DataFrame, settings: Settings = DEFAULT, with_lines: DataFrame | None = None) -> DataFrame:
-    """31-column ledger from conformed roster rows and reconciled raw lines.
+                 expn_codes: DataFrame, settings: Settings = DEFAULT, with_lines: DataFrame | None = None,
+                 more: tuple[str, ...] = ()) -> DataFrame:
+    """31-column ledger from conformed roster rows and reconciled raw lines, with ``more`` columns of the lines.
 
     The left join of committee filings to lines is written as its two parts:
     an inner join, where the small committee side can be broadcast so the
@@ -39,7 +40,7 @@ def build_ledger(roster: DataFrame, filers: DataFrame, filings: DataFrame, recon
     ids of the lines and padded with nulls. A caller that has those ids
     passes them as ``with_lines`` (one column).
     """
-    lines = reconciled.select(*transaction_columns(settings)).join(code_types(expn_codes), "expn_code", "left")
+    lines = reconciled.select(*transaction_columns(settings), *more).join(code_types(expn_codes), "expn_code", "left")
     committees = (
         conform_roster(roster)
         .join(flatten_filers(filers, settings), "filer_id", "left")
@@ -52,16 +53,27 @@ def build_ledger(roster: DataFrame, filers: DataFrame, filings: DataFrame, recon
     joined = matched.unionByName(unmatched.select(*committees.columns, *padding))
     return joined.withColumnRenamed("filing_nid", "filing_id").withColumn(
         "filer_name", X.display_name(F.col("jurisdiction"), F.col("filer_name"), F.col("filer_name_local"), settings)
-    ).select(*LEDGER_COLUMNS)
+    ).select(*LEDGER_COLUMNS, *more)
+
+
+def roster_filings(roster: DataFrame, filers: DataFrame, filings: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """The raw filings of committees that a roster row names by state id."""
+    listed = flatten_filers(filers, settings).join(roster.select(F.col("sos_id").alias("filer_id")), "filer_id", "left_semi")
+    return filings.join(listed.select(F.col("filer_nid").alias("_listed")), F.col("filerMeta.filerId") == F.col("_listed"), "left_semi")
 
 
 def ledger_from_raw(roster: DataFrame, filers: DataFrame, filings: DataFrame, transactions: DataFrame,
                     expn_codes: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Leave out skip-listed filings, reconcile raw lines against the raw filings, then build the ledger."""
+    """Leave out skip-listed filings, reconcile the roster committees' lines, then build the ledger.
+
+    Days are owned within one filer, so other committees' filings are left out
+    before ownership is worked out, and their lines where reconciliation joins them.
+    """
+    listed = roster_filings(roster, filers, filings, settings)
+    runs = owned_runs(listed, settings)
     lines = skip_listed_filings(transactions, settings.skip_filings)
-    runs = owned_runs(filings, settings)
-    return build_ledger(roster, filers, filings, reconcile_transactions(lines, filings, settings, runs), expn_codes, settings,
-                        filings_with_lines(lines, runs, settings))
+    return build_ledger(roster, filers, listed, lines_of_filings(lines, listed, runs, settings), expn_codes, settings,
+                        filings_with_lines(lines, listed, runs, settings))
 
 
 def is_regular_contribution(settings: Settings = DEFAULT) -> Column:

@@ -116,6 +116,22 @@ def ranked_within(df: DataFrame, group: str, piece: Column, order: list[Column])
         "_piece", "_local", "_o_piece", "_o_group", "_offset")
 
 
+def running_totals(df: DataFrame, group: str, piece: Column, order: list[Column], totals: list[str]) -> DataFrame:
+    """``df`` with each of ``totals`` summed over the rows of ``group`` up to and including each row, in ``order``.
+
+    Exact without one task per group, in the same way as :func:`ranked_within`.
+    """
+    pieces = df.withColumn("_piece", piece)
+    before = Window.partitionBy(group).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.groupBy(group, "_piece").agg(*(F.sum(c).alias(f"_sum_{c}") for c in totals)).select(
+        F.col(group).alias("_o_group"), F.col("_piece").alias("_o_piece"),
+        *(F.coalesce(F.sum(f"_sum_{c}").over(before), F.lit(0)).alias(f"_before_{c}") for c in totals))
+    within = Window.partitionBy(group, "_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    joined = pieces.join(offsets, (F.col("_piece") == F.col("_o_piece")) & F.col(group).eqNullSafe(F.col("_o_group")))
+    return joined.select(*(c for c in df.columns if c not in totals),
+                         *((F.col(f"_before_{c}") + F.sum(c).over(within)).cast(df.schema[c].dataType).alias(c) for c in totals))
+
+
 def filing_priority(periods: DataFrame, filer: str = "filer_nid", filing: str = "filing_nid",
                     filed_at: str = "filed_at", sequence: str = "amendment_sequence") -> DataFrame:
     """Rank of each filing among its filer's periodic filings; 1 is the newest, no ties."""
@@ -159,8 +175,8 @@ def _valid_periods(periods: DataFrame, filer: str, start: str, end: str, key: Co
         key.alias("_key"))
 
 
-def _blocks(valid: DataFrame, filer: str) -> DataFrame:
-    """Canonical power-of-two blocks of each period, reduced to the newest filing per block."""
+def _canonical_blocks(valid: DataFrame) -> DataFrame:
+    """One row per canonical power-of-two block of each period, as ``_level`` and ``_block``."""
     a, b = F.col("_a"), F.col("_b")
     lv = F.col("_level")
     one = F.lit(1)
@@ -178,11 +194,43 @@ def _blocks(valid: DataFrame, filer: str) -> DataFrame:
         .withColumn("_level", F.explode(F.sequence(F.lit(0), top)))
         .withColumn("_block", F.explode(F.array_distinct(F.array(first, last))))
         .where(canonical)
-        .groupBy(filer, "_level", "_block")
-        .agg(F.max("_key").alias("_key"))
     )
 
 
+def _blocks(valid: DataFrame, filer: str) -> DataFrame:
+    """Canonical blocks of all periods, reduced to the newest filing per block."""
+    return _canonical_blocks(valid).groupBy(filer, "_level", "_block").agg(F.max("_key").alias("_key"))
+
+
+def newer_cover(periods: DataFrame, days: DataFrame, least: Column) -> DataFrame:
+    """For each filing and day of ``days``, what replaces the filing there: ``filing_nid``, ``day``, ``replaced_by``.
+
+    ``replaced_by`` is the smallest ``least`` among the filer's newer filings
+    whose period covers the day, or null: with the filings' newness it tells
+    the next newer one, with their filing dates the first one to arrive.
+    Periods are cut into power-of-two blocks, and a day looks only at the
+    blocks around it, so a period of centuries costs a few rows more than one
+    of months. In each block filings and days are read from the newest filing
+    down, keeping the smallest value so far.
+    """
+    valid = _valid_periods(periods.withColumn("_least", least), "filer_nid", "from_date", "thru_date",
+                           F.struct(newness().alias("newness"), F.col("_least").alias("least")))
+    covers = _canonical_blocks(valid).select(
+        "filer_nid", "_level", "_block", F.col("_key.newness").alias("_key"), F.col("_key.least").alias("_least"),
+        F.lit(None).cast("string").alias("filing_nid"), F.lit(None).cast("date").alias("day"))
+    levels = covers.agg(F.collect_set("_level")).scalar()
+    keyed = periods.select("filer_nid", "filing_nid", newness().alias("_key"))
+    asked = days.select("filing_nid", "day").join(keyed, "filing_nid").withColumn("_levels", levels).withColumn(
+        "_level", F.explode("_levels")).select(
+            "filer_nid", "_level", _shr(_day_number(F.col("day")), F.col("_level")).alias("_block"), "_key",
+            F.lit(None).cast(covers.schema["_least"].dataType).alias("_least"), "filing_nid", "day")
+    # A filing's days come before the filing itself, so only newer ones lie before them.
+    newest_first = Window.partitionBy("filer_nid", "_level", "_block").orderBy(
+        F.desc("_key"), F.desc(F.col("day").isNotNull())).rowsBetween(Window.unboundedPreceding, -1)
+    met = covers.union(asked).withColumn("_met", F.min("_least").over(newest_first))
+    return met.where("day is not null").groupBy("filing_nid", "day").agg(F.min("_met").alias("replaced_by"))
+
+
 def _segments(valid: DataFrame, filer: str) -> DataFrame:
     """Half-open segments between a filer's consecutive distinct boundaries, as ``[_lo, _hi]``.
 

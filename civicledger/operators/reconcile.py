@@ -13,7 +13,7 @@ known, and otherwise sort-merges, splitting a hot filing's partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicledger import functions as X
@@ -63,11 +63,35 @@ def reconcile_transactions(transactions: DataFrame, filings: DataFrame, settings
     return mark_reconciled(transactions, runs, settings).where("_kept").select(*RAW_TRANSACTION_COLUMNS)
 
 
-def filings_with_lines(transactions: DataFrame, runs: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def _counted_day(settings: Settings) -> Column:
+    """The day that must be owned for a line to count; null if it counts anyway."""
+    return F.when(~F.col("transaction.recType").eqNullSafe(settings.late_record_type), transaction_day())
+
+
+def _on_filings(rows: DataFrame, filings: DataFrame, runs: DataFrame) -> DataFrame:
+    """Rows with ``filingNid`` and ``_day`` that count and lie on one of ``filings``, each once.
+
+    A filing has one span for lines that count on any day, beside the runs it
+    owns. An inner join drops lines of other filings and lines that don't
+    count at once, and lets Spark broadcast or split either side.
+    """
+    anyway = filings.select(F.col("filingNid").alias("_filing")).distinct().withColumns({
+        "_lo": F.lit(None).cast("date"), "_hi": F.lit(None).cast("date")})
+    spans = anyway.union(runs.select("filing_nid", "lo", "hi"))
+    counts = F.when(F.col("_day").isNull(), F.col("_lo").isNull()).otherwise(F.col("_day").between(F.col("_lo"), F.col("_hi")))
+    return rows.join(spans, (F.col("filingNid") == F.col("_filing")) & counts)
+
+
+def lines_of_filings(transactions: DataFrame, filings: DataFrame, runs: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Raw lines of some filings that count after amendments, given the days those filings own."""
+    lines = complete_transactions(transactions).withColumn("_day", _counted_day(settings))
+    return _on_filings(lines, filings, runs).select(*RAW_TRANSACTION_COLUMNS)
+
+
+def filings_with_lines(transactions: DataFrame, filings: DataFrame, runs: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Distinct ids of filings with a line that counts, from each filing's distinct days."""
-    late = F.col("transaction.recType").eqNullSafe(settings.late_record_type)
-    days = complete_transactions(transactions).select("filingNid", transaction_day().alias("_day"), late.alias("_late")).distinct()
-    return _mark_kept(days, runs).where("_kept").select("filingNid").distinct()
+    days = complete_transactions(transactions).select("filingNid", _counted_day(settings).alias("_day")).distinct()
+    return _on_filings(days, filings, runs).select("filingNid").distinct()
 
 
 def dropped_by_reconciliation(transactions: DataFrame, filings: DataFrame,

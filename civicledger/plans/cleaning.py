@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from civicledger import functions as X
 from civicledger.operators import flatten as FL
 from civicledger.operators import lookups as LK
+from civicledger.operators import matching as M
 from civicledger.sources.tables import Tables
 
 
@@ -121,3 +122,14 @@ def filers_off_roster(spark: SparkSession, root: str) -> DataFrame:
 def filers_with_filings(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return LK.filers_with_filings(t.filers(), t.filings())
+
+
+def city_spellings(spark: SparkSession, root: str) -> DataFrame:
+    """Cities as written, with the spelling each stands for."""
+    return M.city_spellings(Tables(spark, root).transactions())
+
+
+def roster_repairs(spark: SparkSession, root: str) -> DataFrame:
+    """Committees that roster rows without a matching state id may mean."""
+    t = Tables(spark, root)
+    return M.roster_repairs(t.roster(), t.filers(), t.filings())
