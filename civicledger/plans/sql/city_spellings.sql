@@ -2,10 +2,12 @@
 SELECT city, lines, canonical, canonical = CASE WHEN city IN ('OAKLAND', 'OakLand', 'Oaklalnd', 'Oaklannd', 'Okaland', 'oakland')
                                                 THEN 'Oakland' ELSE city END AS known
 FROM (
-  WITH RECURSIVE cities AS (
-    SELECT addresses[1].city AS city, count(*) AS lines,
-           lower(regexp_replace(regexp_replace(addresses[1].city, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '[\s\p{Z}]+', ' ', 'g')) AS place
-    FROM v2_transactions GROUP BY ALL HAVING place <> ''
+  WITH RECURSIVE written AS (
+    SELECT city, count(*) AS lines FROM (SELECT addresses[1].city AS city FROM v2_transactions) GROUP BY city
+  ),
+  cities AS (
+    SELECT city, lines, lower(regexp_replace(regexp_replace(city, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '[\s\p{Z}]+', ' ', 'g')) AS place
+    FROM written WHERE place <> ''
   ),
   places AS (
     SELECT place, CAST(sum(lines) AS BIGINT) AS n, first(city ORDER BY lines DESC, city) AS spelling FROM cities GROUP BY place
