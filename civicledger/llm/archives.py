@@ -27,6 +27,7 @@ PAGES_PER_ARCHIVE = 10_000
 _VERSION = b"WARC/1."
 _VERSION_LINE = re.compile(rb"WARC/1\.\d\r\n")
 _GZIP = b"\x1f\x8b\x08"
+PIECE = 1024  # bytes unpacked at a time: what a damaged member loses before the damage
 _ID = re.compile(r"<urn:page:(-?\d+)>")
 
 
@@ -106,16 +107,35 @@ def _plain_records(data: bytes) -> Iterator[Record | Gap]:
             yield record
 
 
-def _member(data: bytes, at: int) -> tuple[bytes, int]:
-    """A gzip member's content and its length in the file."""
+def _member(data: bytes, at: int, most: int | None = None) -> tuple[bytes, int, str | None]:
+    """A gzip member's content, its length in the file, and what is wrong with it, if anything.
+
+    A damaged member gives the content up to the damage. ``most`` bytes are
+    unpacked, if given, to see whether there is a member at all.
+    """
     reader = zlib.decompressobj(31)
+    view = memoryview(data)
+    content: list[bytes] = []
+    end = at
+    last = len(data) if most is None else min(len(data), at + most)
     try:
-        content = reader.decompress(memoryview(data)[at:])
-    except zlib.error as e:
-        raise ValueError("broken member") from e
-    if not reader.eof:
-        raise ValueError("unfinished member")
-    return content, len(data) - at - len(reader.unused_data)
+        while end < last and not reader.eof:
+            content.append(reader.decompress(view[end:end + PIECE]))
+            end += PIECE
+    except zlib.error:
+        return b"".join(content), len(data) - at, "broken member"
+    unused = len(reader.unused_data)
+    return b"".join(content), min(end, len(data)) - unused - at, None if reader.eof else "unfinished member"
+
+
+def _next_member(data: bytes, at: int) -> int:
+    """Where the next member with a record starts after ``at``, or the end of the file."""
+    while True:
+        at = data.find(_GZIP, at + 1)
+        if at < 0:
+            return len(data)
+        if _member(data, at, PIECE)[0].startswith(_VERSION):
+            return at
 
 
 def read_records(data: bytes) -> Iterator[Record | Gap]:
@@ -123,32 +143,24 @@ def read_records(data: bytes) -> Iterator[Record | Gap]:
 
     Offsets and lengths count bytes of the file; records that share a member
     share its offset. A gap in a member that can be unpacked covers the member.
+    A damaged member gives the records before the damage, and then one gap,
+    from its start to the next member.
     """
     if not data.startswith(_GZIP) and data.find(_VERSION) >= 0:
         yield from _plain_records(data)
         return
     at = 0
     while at < len(data):
-        try:
-            content, length = _member(data, at)
-        except ValueError as problem:
-            start = at
-            while True:
-                at = data.find(_GZIP, at + 1)
-                if at < 0:
-                    at = len(data)
-                    break
-                try:
-                    _member(data, at)
-                    break
-                except ValueError:
-                    continue
-            yield Gap(start, at - start, str(problem))
-        else:
-            for found in _plain_records(content):
+        content, length, problem = _member(data, at)
+        if problem:
+            length = _next_member(data, at) - at
+        for found in _plain_records(content):
+            if problem is None or isinstance(found, Record):
                 found.offset, found.length = at, length
                 yield found
-            at += length
+        if problem:
+            yield Gap(at, length, problem)
+        at += length
 
 
 def page_records(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html",

@@ -88,7 +88,9 @@ def page_archives(spark: SparkSession, root: str) -> DataFrame:
     """Write all pages to WARC files, repeated content as references, and read the files back."""
     path = scratch_path(spark, "archives")
     write_archives(spark.read.parquet(f"{root}/pages.parquet"), path)
-    return read_archives(spark, path, payloads=False).where("problem is null").select(
+    # Every byte written here belongs to a record, so a gap is an error.
+    whole = F.assert_true(F.col("problem").isNull(), F.concat(F.lit("unreadable archive: "), "archive", F.lit(", "), "problem")).isNull()
+    return read_archives(spark, path, payloads=False).where(whole).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 

@@ -83,11 +83,61 @@ class HiddenMarkovModel:
         out[order] = total
         return out
 
-    def expected_counts(self, segments: np.ndarray, first: np.ndarray, usual: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Sums over rows of ``segments``, which end in padding (symbol -1): starts, transitions, emissions.
+    def expected_counts(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Sums over whole texts of symbols: first states, transitions and emissions.
 
-        ``first`` marks segments that begin a text; the others begin in ``usual`` states.
+        Texts are cut in segments that are worked on side by side. What the rest
+        of its text says about a segment comes in at both ends.
         """
+        segments, first = _segments(texts)
+        before, ended, behind = self._borders(segments, first)
+        begins = np.empty_like(before)
+        moves, emissions = np.zeros((len(self.start),) * 2), np.zeros_like(self.emit)
+        for at in range(0, len(segments), SEGMENTS_AT_ONCE):
+            part = slice(at, at + SEGMENTS_AT_ONCE)
+            begins[part], inner, emitted = self._within(segments[part], before[part], behind[part])
+            moves += inner
+            emissions += emitted
+        # Moves from one segment's last word to the next one's first.
+        on = np.flatnonzero(~first)
+        moves += ended[on - 1].T @ (begins[on] / (ended[on - 1] @ self.follow)) * self.follow
+        return begins[first].sum(axis=0), moves, emissions
+
+    def _borders(self, segments: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """State probabilities before a segment's first word and at its last, given the text so far, and the
+        weight that the rest of the text gives each state at its last word."""
+        states = len(self.start)
+        follow = self.follow.astype(np.float32)
+        passed = np.empty((len(segments), states, states), np.float32)
+        for at in range(0, len(segments), SEGMENTS_AT_ONCE):
+            part = segments[at:at + SEGMENTS_AT_ONCE]
+            emitted = self.emit[part.T].astype(np.float32)
+            emitted[(part < 0).T] = 1.0
+            # From each state before the segment to each state at its end.
+            way = np.eye(states, dtype=np.float32) * emitted[0][:, None, :]
+            for t in range(1, part.shape[1]):
+                way = (way.reshape(-1, states) @ follow).reshape(way.shape) * emitted[t][:, None, :]
+                way /= way.sum(axis=(1, 2), keepdims=True)
+            passed[at:at + SEGMENTS_AT_ONCE] = way
+        starts = np.flatnonzero(first)
+        sizes = np.diff(np.append(starts, len(segments)))
+        before = np.tile(self.start, (len(segments), 1))
+        ended = np.empty_like(before)
+        behind = np.ones_like(before)
+        for k in range(1, int(sizes.max(initial=0))):
+            here = starts[sizes > k] + k
+            state = np.einsum("ni,nij->nj", before[here - 1], passed[here - 1])
+            ended[here - 1] = state / state.sum(axis=1, keepdims=True)
+            state = ended[here - 1] @ self.follow
+            before[here] = state / state.sum(axis=1, keepdims=True)
+        for k in range(int(sizes.max(initial=0)) - 1, 0, -1):
+            here = starts[sizes > k] + k
+            weight = np.einsum("nij,nj->ni", passed[here], behind[here]) @ self.follow.T
+            behind[here - 1] = weight / weight.sum(axis=1, keepdims=True)
+        return before, ended, behind
+
+    def _within(self, segments: np.ndarray, before: np.ndarray, behind: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each segment's states at its first word, and sums of its transitions and emissions; padding is symbol -1."""
         steps, states = segments.shape[1], len(self.start)
         real = (segments >= 0).T
         emitted = self.emit[segments.T].astype(np.float32)
@@ -95,16 +145,16 @@ class HiddenMarkovModel:
         follow = self.follow.astype(np.float32)
         ahead = np.empty((steps, len(segments), states), np.float32)
         scale = np.empty((steps, len(segments), 1), np.float32)
-        state = np.where(first[:, None], self.start, usual).astype(np.float32)
+        state = before.astype(np.float32)
         for t in range(steps):
             state = (state @ follow if t else state) * emitted[t]
             scale[t, :, 0] = state.sum(axis=1)
             state = state / scale[t]
             ahead[t] = state
         emitted /= scale
-        behind = np.ones((len(segments), states), np.float32)
+        behind = (behind / (ahead[-1] * behind).sum(axis=1, keepdims=True)).astype(np.float32)
         seen = np.empty_like(ahead)
-        seen[-1] = ahead[-1]
+        seen[-1] = ahead[-1] * behind
         for t in range(steps - 1, 0, -1):
             emitted[t] *= behind
             behind = emitted[t] @ follow.T
@@ -115,14 +165,14 @@ class HiddenMarkovModel:
         symbols = segments.T.ravel()[kept]
         weights = seen.reshape(-1, states)[kept]
         emissions = np.stack([np.bincount(symbols, weights[:, k], len(self.emit)) for k in range(states)], axis=1)
-        return seen[0][first].sum(axis=0), moves, emissions
+        return seen[0], moves, emissions
 
 
 def _segments(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Texts cut in rows of ``SEGMENT`` symbols, padded with -1, and which rows begin a text."""
     rows = [-(-len(t) // SEGMENT) for t in texts]
     first = np.zeros(sum(rows), bool)
-    first[np.cumsum([0] + rows[:-1])] = True
+    first[np.cumsum([0] + rows[:-1])[:len(rows)]] = True
     out = np.full((len(first), SEGMENT), -1, np.int32)
     at = 0
     for text, n in zip(texts, rows):
@@ -134,8 +184,7 @@ def _segments(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 def train(texts: DataFrame, frequencies: np.ndarray, states: int = STATES, rounds: int = ROUNDS) -> HiddenMarkovModel:
     """Baum-Welch over a ``symbols`` column (unsigned 16-bit integers) of all training texts.
 
-    ``frequencies`` are the symbols' counts. Texts are trained in segments of
-    64 words. The start favours staying in a state and slightly different words
+    ``frequencies`` are the symbols' counts. The start favours staying in a state and slightly different words
     in each; the same corpus always gives the same model.
     """
     share = (frequencies + 0.5) / (frequencies + 0.5).sum()
@@ -143,19 +192,16 @@ def train(texts: DataFrame, frequencies: np.ndarray, states: int = STATES, round
     emit = share[:, None] * noise
     model = HiddenMarkovModel(np.full(states, 1 / states),
                               np.full((states, states), 0.1 / states) + 0.9 * np.eye(states), emit / emit.sum(axis=0))
-    usual = model.start
     size = len(share)
     sums = [F.sum(F.col("counts")[k]).alias(f"s{k}") for k in range(states)]
     for _ in range(rounds):
-        def expect(batches: Iterator[pa.RecordBatch], model=model, usual=usual) -> Iterator[pa.RecordBatch]:
+        def expect(batches: Iterator[pa.RecordBatch], model=model) -> Iterator[pa.RecordBatch]:
             # Rows: one per symbol, then one per state that is left, then the first states.
             total = np.zeros((size + states + 1, states))
             for batch in batches:
                 texts = [np.frombuffer(s, "<u2") for s in batch.column(0).to_pylist()]
-                segments, first = _segments(texts) if texts else (np.zeros((0, SEGMENT), np.int32), np.zeros(0, bool))
-                for at in range(0, len(segments), SEGMENTS_AT_ONCE):
-                    starts, moves, emissions = model.expected_counts(
-                        segments[at:at + SEGMENTS_AT_ONCE], first[at:at + SEGMENTS_AT_ONCE], usual)
+                if texts:
+                    starts, moves, emissions = model.expected_counts(texts)
                     total[:size] += emissions
                     total[size:size + states] += moves
                     total[-1] += starts
@@ -170,7 +216,6 @@ def train(texts: DataFrame, frequencies: np.ndarray, states: int = STATES, round
         emit = total[:size] + share[:, None]
         follow = total[size:size + states] + 0.1
         start = total[-1] + 0.1
-        usual = (total[:size].sum(axis=0) + 0.1) / (total[:size].sum() + 0.1 * states)
         model = HiddenMarkovModel(start / start.sum(), follow / follow.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
     return model
 

@@ -37,7 +37,9 @@ _BLOCKS = ("label string, block long, low array<double>, high array<double>, "
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
-    return np.array(column.to_pylist(), np.float64).reshape(len(column), -1)
+    x = np.array(column.to_pylist(), np.float64).reshape(len(column), -1)
+    # Directions are all that counts: scaled by a power of two, very small and very large vectors keep theirs.
+    return np.ldexp(x, -np.frexp(np.abs(x).max(axis=1, initial=0))[1][:, None])
 
 
 def principal_axes(groups: DataFrame, dimensions: int) -> np.ndarray:

@@ -62,3 +62,20 @@ def test_salvage():
         "0", (len(packed[0]), len(broken), "broken member"), "2",
         (len(packed[0] + broken + packed[2]), 50, "unfinished member")]
     assert summary(b"") == [] and summary(b"nothing here") == [(0, 12, "broken member")]
+
+
+def test_a_damaged_member_keeps_the_records_before_the_damage():
+    """The damage is made up: an archive in one member, cut off or with changed bytes."""
+    r = [record(i, hashlib.sha512(b"%d" % i).hexdigest().encode() * 40) for i in range(60)]
+    packed = gzip.compress(b"".join(r))
+    found = summary(packed[:len(packed) // 2])
+    assert found[-1] == (0, len(packed) // 2, "unfinished member") and 20 < len(found) - 1 < 40
+    assert found[:-1] == [str(i) for i in range(len(found) - 1)]
+    broken = packed[:4000] + b"\xff" * 50 + packed[4050:]
+    found = summary(broken + gzip.compress(r[7]))
+    assert found[-2:] == [(0, len(broken), "broken member"), "7"] and len(found) > 10
+
+
+def test_many_members_take_linear_time():
+    one = gzip.compress(record(1, b"x"))
+    assert len(summary(one * 40_000)) == 40_000

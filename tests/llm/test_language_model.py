@@ -6,10 +6,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from civicledger.llm import language_model
-from civicledger.llm.language_model import HiddenMarkovModel, _segments, score_texts
+from civicledger.llm.language_model import HiddenMarkovModel, score_texts
 from tests.llm.rows import ODD_TEXTS, no_documents, odd_documents
 
 
@@ -28,9 +29,12 @@ def path_weights(model, text):
         yield path, p
 
 
-def test_likelihood_and_counts_sum_over_all_paths():
+@pytest.mark.parametrize("segment", [1, 2, 64])
+def test_likelihood_and_counts_sum_over_all_paths(monkeypatch, segment):
+    monkeypatch.setattr(language_model, "SEGMENT", segment)
+    monkeypatch.setattr(language_model, "SEGMENTS_AT_ONCE", 3)
     model = some_model()
-    texts = [[0, 1, 4, 2], [3], [2, 2, 1, 0, 4, 3], [1, 0]]
+    texts = [[0, 1, 4, 2], [3], [2, 2, 1, 0, 4, 3, 1], [1, 0]]
     got = model.log10_likelihood(np.concatenate(texts), np.array([len(t) for t in texts]))
     emissions, moves, starts = np.zeros((5, 3)), np.zeros((3, 3)), np.zeros(3)
     for text, score in zip(texts, got):
@@ -42,7 +46,7 @@ def test_likelihood_and_counts_sum_over_all_paths():
                 emissions[s, k] += p / total
             for a, b in zip(path, path[1:]):
                 moves[a, b] += p / total
-    counted = model.expected_counts(*_segments([np.array(t) for t in texts]), model.start)
+    counted = model.expected_counts([np.array(t) for t in texts])
     for found, expected in zip(counted, (starts, moves, emissions)):
         assert np.allclose(found, expected, atol=1e-4)
 

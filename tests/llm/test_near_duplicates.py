@@ -101,3 +101,9 @@ def test_near_vectors(spark, monkeypatch):
     got = sorted(((r.vec_id or -1, r.n_links, r.component_id) for r in near_vectors(frame).collect()), key=str)
     assert [(g, e) for g, e in zip(got, expected) if g != e] == []
     assert near_vectors(frame.limit(0)).count() == 0
+
+
+def test_vectors_of_any_size(spark):
+    rows = [(1, [1e-200, 0.0], 1), (2, [3e-200, 1e-202], 1), (3, [1e300, 1e290], 1), (4, [0.0, 5e-324], 1), (5, [0.0, 2.0], 1)]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert {(r.vec_id, r.n_links, r.component_id) for r in found.collect()} == {(1, 2, 1), (2, 2, 1), (3, 2, 1), (4, 1, 4), (5, 1, 4)}
