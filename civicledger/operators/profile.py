@@ -40,35 +40,36 @@ def transactions_per_filing(filings: DataFrame, transactions: DataFrame) -> Data
     )
 
 
-def _first_line(rows: DataFrame) -> DataFrame:
-    """Smallest (filingNid, tranId) with nulls last, as a one-row frame (empty if none)."""
-    key = F.struct(F.col("filingNid").isNull(), F.col("filingNid"), F.col("transaction.tranId").isNull(),
-                   F.col("transaction.tranId"))
-    first = F.min_by(F.struct(F.col("filingNid").alias("filing_nid"), F.col("transaction.tranId").alias("tran_id")), key)
-    return rows.agg(first.alias("_first")).where(F.col("_first").isNotNull()).select("_first.filing_nid",
-                                                                                   "_first.tran_id")
-
-
 def first_match(filings: DataFrame, transactions: DataFrame, filers: DataFrame) -> DataFrame:
-    lines = complete_transactions(transactions)
-    form = F.col("calTransactionType")
-    contributions = lines.where(form == "F460A")
-    filing_ids = filings.select(F.col("filingNid").alias("_id")).distinct()
-    with_contribution = filing_ids.join(
-        contributions.select(F.col("filingNid").alias("_id")), "_id", "left_semi").agg(F.min("_id").alias("filing_nid")).where(
-        F.col("filing_nid").isNotNull()).select("filing_nid", F.lit(None).cast("string").alias("tran_id"))
-    candidates = filers.where(F.col("candidateName").isNotNull()).select(F.col("filerNid").alias("_filer"))
-    candidate_lines = lines.join(candidates, F.col("filerNid") == F.col("_filer"), "left_semi")
-
-    def kind(name: str, df: DataFrame) -> DataFrame:
-        return df.select(F.lit(name).alias("kind"), "filing_nid", "tran_id")
+    """The first line, by filing and line id with nulls last, of each kind; a kind without any has no row.
 
-    return (
-        kind("filing_with_contribution", with_contribution)
-        .unionByName(kind("contribution", _first_line(contributions)))
-        .unionByName(kind("expenditure", _first_line(lines.where(form == "F460E"))))
-        .unionByName(kind("candidate_line", _first_line(candidate_lines)))
-    )
+    One pass over the lines finds the first of each kind per filing and filer;
+    what is known of those is joined to that small table.
+    """
+    form, tran = F.col("calTransactionType"), F.col("transaction.tranId")
+    line = F.struct(tran.isNull().alias("last"), tran.alias("tran_id"))
+    firsts = complete_transactions(transactions).groupBy("filingNid", "filerNid").agg(
+        F.min(F.when(form == "F460A", line)).alias("contribution"), F.min(F.when(form == "F460E", line)).alias("expenditure"),
+        F.min(line).alias("any"))
+    known = filings.select("filingNid", F.lit(True).alias("_known")).distinct()
+    candidates = filers.where(F.col("candidateName").isNotNull()).select("filerNid", F.lit(True).alias("_candidate")).distinct()
+
+    def first(found: Column) -> Column:
+        filing = F.col("filingNid")
+        return F.min(F.when(found.isNotNull(), F.struct(filing.isNull().alias("last"), filing.alias("filing_nid"), found.alias("line"))))
+
+    no_line = F.struct(F.lit(True).alias("last"), F.lit(None).cast("string").alias("tran_id"))
+    kinds = {
+        "filing_with_contribution": F.when(F.col("_known") & F.col("contribution").isNotNull(), no_line),
+        "contribution": F.col("contribution"),
+        "expenditure": F.col("expenditure"),
+        "candidate_line": F.when(F.col("_candidate"), F.col("any")),
+    }
+    found = firsts.join(known, "filingNid", "left").join(candidates, "filerNid", "left").agg(
+        *(first(line).alias(kind) for kind, line in kinds.items()))
+    rows = F.array(*(F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("first")) for kind in kinds))
+    return found.select(F.inline(rows)).where("first is not null").select(
+        "kind", "first.filing_nid", F.col("first.line.tran_id").alias("tran_id"))
 
 
 def _row_hash(cols: tuple[str, ...]) -> Column:
