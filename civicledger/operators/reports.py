@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicledger import functions as X
+from civicledger.scratch import stored
 
 MONEY = "decimal(28,2)"
 _TOP_K_BUCKETS = 32
@@ -146,7 +147,11 @@ PREVIEW_ORDER = ("filing_id", "tran_id", "receipt_date", "amount")
 
 
 def preview_contributions(contributions: DataFrame, n: int = 5) -> DataFrame:
-    """The first ``n`` rows by filing, line, date and amount (nulls last), with the full row count."""
+    """The first ``n`` rows by filing, line, date and amount (nulls last), with the full row count.
+
+    The rows are stored first, so they are worked out once for both.
+    """
+    contributions, _ = stored(contributions, "preview")
     total = contributions.agg(F.count(F.lit(1))).scalar()
     rest = [c for c in contributions.columns if c not in PREVIEW_ORDER]
     order = [F.col(c).asc_nulls_last() for c in (*PREVIEW_ORDER, *rest)]

@@ -14,16 +14,12 @@ records are flagged ``degraded``. A form filter on the ``form`` column is
 pushed to the service as a request parameter.
 
 A transport turns ``(collection, params)`` into the decoded response. The
-HTTP transport calls the service; the saved-pages transport replays
-responses stored as JSON files (``<root>/<collection>/page=<n>/*.json``, or
-``<root>/<collection>/<key>=<value>/page=<n>/*.json`` for per-key reads) on
-storage every executor can read.
+HTTP transport calls the service.
 """
 
 from __future__ import annotations
 
 import base64
-import glob
 import json
 import math
 import sys
@@ -67,42 +63,6 @@ class HttpTransport:
         raise RuntimeError("unreachable")
 
 
-class SavedPagesTransport:
-    """Replays stored responses: page ``n`` of a collection lies under ``<root>/<collection>/page=<n>``.
-
-    A stored listing is unfiltered, so a form filter is applied to the records
-    of each replayed page.
-    """
-
-    def __init__(self, root: str, limit: int):
-        if root.startswith("file:"):
-            root = urllib.parse.urlparse(root).path
-        self.root, self.limit = root.rstrip("/"), limit
-
-    _PAGING = ("offset", "limit", "page", "parts", "SpecificationForm")
-
-    def get(self, collection: str, params: dict) -> dict:
-        page = int(params.get("page", int(params.get("offset", 0)) // self.limit))
-        keys = [f"{k}={v}" for k, v in params.items() if k not in self._PAGING]
-        folder = "/".join([f"{self.root}/{collection}", *keys, f"page={page}"])
-        files = sorted(glob.glob(f"{folder}/*.json"))
-        if keys and not glob.glob(f"{folder.rpartition('/')[0]}/*"):
-            return {"hasNextPage": False}  # nothing was saved under this key: it has no records
-        if not files:
-            raise FileNotFoundError(f"no saved page in {folder}")
-        envelope = {}
-        for name in files:
-            with open(name, encoding="utf-8") as f:
-                for text in f:
-                    if text.strip():
-                        envelope = json.loads(text)
-        form = params.get("SpecificationForm")
-        if form is not None:
-            key = records_key(envelope)
-            envelope[key] = [r for r in envelope.get(key, []) if (r.get("specificationRef") or {}).get("name") == form]
-        return envelope
-
-
 def records_key(envelope: dict) -> str:
     for key in ("results", "filings", "filers"):
         if key in envelope:
@@ -111,18 +71,15 @@ def records_key(envelope: dict) -> str:
 
 
 def make_transport(options: dict):
-    """``transport`` is ``saved`` (default), ``http``, or ``module:Class`` taking the options."""
+    """``transport`` is ``http`` (default), or ``module:Class`` taking the options."""
     options = {k.lower(): v for k, v in options.items()}
-    kind = options.get("transport", "saved")
+    kind = options.get("transport", "http")
     if ":" in kind:
         import importlib
         module, _, cls = kind.partition(":")
         return getattr(importlib.import_module(module), cls)(options)
-    if kind == "http":
-        return HttpTransport(options["base"], options.get("user"), options.get("password"),
-                             float(options.get("timeout", 7)), int(options.get("retries", 5)),
-                             agency=options.get("agency"))
-    return SavedPagesTransport(options["base"], int(options.get("limit", 1000)))
+    return HttpTransport(options["base"], options.get("user"), options.get("password"),
+                         float(options.get("timeout", 7)), int(options.get("retries", 5)), agency=options.get("agency"))
 
 
 class _Page(InputPartition):

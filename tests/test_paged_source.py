@@ -3,6 +3,7 @@
 import json
 import os
 import tempfile
+from urllib.parse import urlencode
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,16 +13,15 @@ from civicledger.sources.paged import fetch_by_key, read_collection, register
 from tests.builders import filing, line
 
 
-def _save(root, collection, pages, key="results", extra=""):
+def _save(root, collection, pages, key="results", paging="offset", before=(), after=()):
+    """Store responses under the names of their requests, where the HTTP transport finds them by a file address."""
     total = sum(len(p) for p in pages)
     for n, records in enumerate(pages):
-        folder = os.path.join(root, collection, extra, f"page={n}") if extra else os.path.join(root, collection,
-                                                                                                f"page={n}")
-        os.makedirs(folder)
         envelope = {key: records, "totalCount": total, "totalMatchingPages": len(pages), "limit": 2,
                     "offset": 2 * n, "count": len(records), "hasNextPage": n < len(pages) - 1}
-        with open(os.path.join(folder, "part-0.json"), "w", encoding="utf-8") as f:
-            f.write(json.dumps(envelope) + "\n")
+        request = urlencode([*before, (paging, n if paging == "page" else 2 * n), ("limit", 2), *after])
+        with open(os.path.join(root, f"{collection}?{request}"), "w", encoding="utf-8") as f:
+            json.dump(envelope, f)
 
 
 def _filing_json(nid, form):
@@ -38,8 +38,9 @@ def saved():
     root = tempfile.mkdtemp(prefix="civicledger-pages-")
     filings = [_filing_json(f"F{i}", 460 if i % 2 else 497) for i in range(5)]
     _save(root, "filings", [filings[0:2], filings[2:4], filings[4:5]])
+    _save(root, "filings", [[filings[1], filings[3]]], after=[("SpecificationForm", "FPPC460")])
     _save(root, "filers", [[{"filerNid": "N1", "candidateName": None, "registrations": {"CA SOS": ""}}]],
-          key="filers")
+          key="filers", paging="page")
     for nid in ("F1", "F3"):
         lines = [dict(zip(["filingNid", "filerNid", "allNames", "calculatedAmount", "calTransactionType"],
                           line(nid, "N1", f"{nid}-{k}", "2024-01-05", "F460A", amount="3")[:5])) for k in range(3)]
@@ -48,8 +49,8 @@ def saved():
             rec["transaction"] = {"tranId": rec["allNames"], "entityCd": "IND", "tranDate": "2024-01-05",
                                   "tranCode": None, "tranDscr": None, "recType": "RCPT"}
             rec["addresses"] = []
-        _save(root, "lines", [lines[0:2], lines[2:3]], extra=f"filingNid={nid}")
-    return root
+        _save(root, "lines", [lines[0:2], lines[2:3]], before=[("filingNid", nid)])
+    return f"file://{root}"
 
 
 def test_offset_paging_reads_every_record(spark, saved):
@@ -67,7 +68,7 @@ def test_page_cap_and_indexed_pages(spark, saved):
 def test_form_filter_is_pushed_to_the_source(spark, saved):
     register(spark)
     df = (spark.read.format("disclosure_pages").option("base", saved).option("collection", "filings")
-          .option("limit", "2").load().where(F.col("form") == "FPPC460"))
+          .option("limit", "2").option("pushFilters", "true").load().where(F.col("form") == "FPPC460"))
     assert sorted(r.form for r in df.collect()) == ["FPPC460", "FPPC460"]
 
 
@@ -80,22 +81,9 @@ def test_child_records_by_key(spark, saved):
         ("F3", "Name F3-0"), ("F3", "Name F3-1"), ("F3", "Name F3-2")]
 
 
-class FailingDetailsTransport:
-    """Made-up service for the test: pages fail whenever detail parts are asked for."""
-
-    def __init__(self, options):
-        from civicledger.sources.paged import SavedPagesTransport
-        self.saved = SavedPagesTransport(options["base"], int(options.get("limit", 2)))
-
-    def get(self, collection, params):
-        if "parts" in params:
-            raise OSError("details unavailable")
-        return self.saved.get(collection, params)
-
-
 def test_failed_detail_page_is_read_again_without_parts(spark, saved):
-    df = read_collection(spark, saved, "filings", schemas.FILINGS, limit=2, parts="All",
-                         transport="tests.test_paged_source:FailingDetailsTransport")
+    # No response with details is stored, so asking for them fails.
+    df = read_collection(spark, saved, "filings", schemas.FILINGS, limit=2, parts="All", retries=0)
     rows = df.collect()
     assert len(rows) == 5 and all(r.degraded for r in rows)
 
