@@ -24,7 +24,7 @@ from civicledger import functions as X
 from civicledger.config import DEFAULT, Settings
 from civicledger.operators.flatten import conform_roster, flatten_filers, flatten_filings, transaction_columns
 from civicledger.operators.lookups import code_types, last_filing_deadline, skip_listed_filings
-from civicledger.operators.reconcile import filings_with_lines, lines_of_filings, owned_runs
+from civicledger.operators.reconcile import filings_with_lines, owned_runs, reconcile_transactions
 from civicledger.schemas import CONTRIBUTION_COLUMNS, EXPENDITURE_COLUMNS, LEDGER_COLUMNS
 
 
@@ -67,13 +67,13 @@ def ledger_from_raw(roster: DataFrame, filers: DataFrame, filings: DataFrame, tr
     """Leave out skip-listed filings, reconcile the roster committees' lines, then build the ledger.
 
     Days are owned within one filer, so other committees' filings are left out
-    before ownership is worked out, and their lines where reconciliation joins them.
+    before ownership is worked out. Their dated lines then lie on no owned day and
+    go where reconciliation joins them.
     """
-    listed = roster_filings(roster, filers, filings, settings)
-    runs = owned_runs(listed, settings)
+    runs = owned_runs(roster_filings(roster, filers, filings, settings), settings)
     lines = skip_listed_filings(transactions, settings.skip_filings)
-    return build_ledger(roster, filers, listed, lines_of_filings(lines, listed, runs, settings), expn_codes, settings,
-                        filings_with_lines(lines, listed, runs, settings))
+    return build_ledger(roster, filers, filings, reconcile_transactions(lines, filings, settings, runs), expn_codes, settings,
+                        filings_with_lines(lines, runs, settings))
 
 
 def is_regular_contribution(settings: Settings = DEFAULT) -> Column:
