@@ -105,8 +105,9 @@ def contribution_copies(cutoff: Column, settings: Settings = DEFAULT) -> Column:
     return regular + late
 
 
-def contributions(ledger: DataFrame, deadlines: DataFrame, as_of: date, settings: Settings = DEFAULT) -> DataFrame:
-    """Regular plus late contributions as one multiset, in the published column order.
+def contributions(ledger: DataFrame, deadlines: DataFrame, as_of: date, settings: Settings = DEFAULT,
+                  more: tuple[str, ...] = ()) -> DataFrame:
+    """Regular plus late contributions as one multiset, in the published column order, with ``more`` ledger columns.
 
     Both branches come from one pass over the ledger: a row is emitted once
     per branch it qualifies for, so a row that is both regular and late
@@ -117,7 +118,7 @@ def contributions(ledger: DataFrame, deadlines: DataFrame, as_of: date, settings
         ledger.withColumn("_copies", copies)
         .where(F.col("_copies") > 0)
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.col("_copies"))))
-        .select(*CONTRIBUTION_COLUMNS)
+        .select(*CONTRIBUTION_COLUMNS, *more)
     )
 
 

@@ -23,8 +23,9 @@ def _total(c: str = "amount") -> Column:
     return F.coalesce(F.sum(c).cast(MONEY), F.lit(0).cast(MONEY))
 
 
-def committee_contribution_totals(contributions: DataFrame) -> DataFrame:
-    return contributions.groupBy("filer_id", "election_year").agg(
+def committee_contribution_totals(contributions: DataFrame, *parts: str) -> DataFrame:
+    """Totals per committee and election year; apart for each value of the columns ``parts``, if given."""
+    return contributions.groupBy("filer_id", "election_year", *parts).agg(
         F.count("tran_id").alias("contributions"),
         _total().alias("total_amount"),
         F.min("receipt_date").alias("first_receipt"),
@@ -32,6 +33,16 @@ def committee_contribution_totals(contributions: DataFrame) -> DataFrame:
     )
 
 
+def merge_committee_totals(totals: DataFrame) -> DataFrame:
+    """One row per committee and election year from the totals of its parts."""
+    return totals.groupBy("filer_id", "election_year").agg(
+        F.sum("contributions").alias("contributions"),
+        _total("total_amount").alias("total_amount"),
+        F.min("first_receipt").alias("first_receipt"),
+        F.max("last_receipt").alias("last_receipt"),
+    )
+
+
 def contributions_by_category(contributions: DataFrame) -> DataFrame:
     return contributions.where(F.col("tran_id").isNotNull()).groupBy(
         "filer_id", "contributor_type", "contributor_category").agg(

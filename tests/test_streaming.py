@@ -1,12 +1,18 @@
 """Incremental updates: a later filing retracts lines, replays change nothing, order does not matter."""
 
+import datetime as dt
 import tempfile
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from civicledger.operators.reconcile import reconcile_transactions
-from civicledger.streaming import FilingSnapshot, IncrementalPublisher, envelope
-from tests.builders import filing, frames, line
+from civicledger.operators.reports import committee_contribution_totals
+from civicledger.plans.publish import build_contributions
+from civicledger.streaming import FilingSnapshot, IncrementalPublisher, Lookups, envelope
+from civicledger.streaming.incremental import bucket_of
+from tests.builders import filing, frames, line, roster_row
 
 
 def _ids(df):
@@ -33,11 +39,57 @@ def test_newer_filing_retracts_lines_and_replay_is_harmless(spark):
     assert _ids(pub.reconciled()) == ["a1", "b1"]
 
 
+def test_a_batch_reads_only_the_buckets_of_its_committees(spark):
+    state = Path(tempfile.mkdtemp(prefix="civicledger-stream-"))
+    pub = IncrementalPublisher(spark, str(state), buckets=8)
+    committees = [f"N{i}" for i in range(12)]
+    first = frames(spark,
+                   filings=[filing(f"A-{c}", c, 460, "2024-01-01", "2024-03-31", "2024-04-10") for c in committees],
+                   lines=[line(f"A-{c}", c, f"a-{c}", "2024-03-15", "F460A", amount="5") for c in committees])
+    pub.process(envelope(first["filings"], first["transactions"]), 0)
+    own = spark.range(1).select(bucket_of(F.lit("N3"), 8)).first()[0]
+    # Damaged on purpose: reading any file of another bucket would fail.
+    others = [f for name in ("raw_filings", "raw_lines", "runs", "reconciled") for f in (state / name).rglob("*.parquet")
+              if f"_bucket={own}/" not in str(f)]
+    assert others
+    for file in others:
+        file.write_bytes(b"damaged")
+    second = frames(spark, filings=[filing("B-N3", "N3", 460, "2024-03-01", "2024-03-31", "2024-05-01", seq=1)],
+                    lines=[line("B-N3", "N3", "b-N3", "2024-03-15", "F460A", amount="6")])
+    pub.process(envelope(second["filings"], second["transactions"]), 1)
+    kept = _ids(pub.reconciled({own}))
+    assert "b-N3" in kept and "a-N3" not in kept
+
+
+@pytest.mark.parametrize("lines_first", [True, False])
+def test_lines_that_name_another_committee_than_their_filing(spark, lines_first):
+    state = tempfile.mkdtemp(prefix="civicledger-stream-")
+    deadline = dt.date(2024, 1, 31)
+    now = frames(spark, roster=[roster_row("S1")], filers=[("N1", None, {"CA SOS": "S1"})],
+                 deadlines=[(deadline, deadline, deadline, deadline)],
+                 filings=[filing("A", "N1", 460, "2024-01-01", "2024-03-31", "2024-04-10")],
+                 lines=[line("A", f"M{i}", f"a{i}", "2024-03-15", "F460A", amount="5") for i in range(6)])
+    later = frames(spark, filings=[filing("B", "N1", 460, "2024-03-01", "2024-03-31", "2024-05-01", seq=1)],
+                   lines=[line("B", "M9", "b", "2024-03-16", "F460A", amount="7")])
+    pub = IncrementalPublisher(spark, state, 8, Lookups(now["roster"], now["filers"], now["codes"], now["deadlines"]))
+    none = frames(spark)
+    parts = [envelope(none["filings"], now["transactions"]), envelope(now["filings"], none["transactions"])]
+    for i, part in enumerate(parts if lines_first else parts[::-1]):
+        pub.process(part, i)
+    assert _ids(pub.reconciled()) == [f"a{i}" for i in range(6)]
+    assert pub.committee_totals().first().total_amount == 30
+    pub.process(envelope(later["filings"], later["transactions"]), 2)
+    assert _ids(pub.reconciled()) == ["b"]
+    assert [r.tran_id for r in pub.contributions().collect()] == ["b"]
+    assert [(r.contributions, r.total_amount) for r in pub.committee_totals().collect()] == [(1, 7)]
+
+
 def test_any_split_gives_the_batch_result(spark, data_root):
     from civicledger.sources import Tables
     t = Tables(spark, f"{data_root}/sf0.001")
     state = tempfile.mkdtemp(prefix="civicledger-stream-")
-    pub = IncrementalPublisher(spark, state, buckets=4)
+    lookups = Lookups(t.roster(), t.filers(), t.expn_codes(), t.deadlines())
+    pub = IncrementalPublisher(spark, state, 4, lookups)
     part = lambda c, n: F.pmod(F.xxhash64(c), F.lit(n))
     lines, filings = t.transactions(), t.filings()
     empty_f, empty_l = filings.limit(0), lines.limit(0)
@@ -46,9 +98,11 @@ def test_any_split_gives_the_batch_result(spark, data_root):
                envelope(filings.where(part("filingNid", 2) == 1), lines.where(part("filingNid", 2) == 1))]
     for i, b in enumerate(batches):
         pub.process(b, i)
-    expected = reconcile_transactions(lines, filings)
-    got = pub.reconciled()
-    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    contributions = build_contributions(spark, f"{data_root}/sf0.001")
+    for got, expected in ((pub.reconciled(), reconcile_transactions(lines, filings)),
+                          (pub.contributions(), contributions),
+                          (pub.committee_totals(), committee_contribution_totals(contributions))):
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, expected.select(*got.columns).collect()))
 
 
 def test_snapshot_merge_keeps_latest_and_is_idempotent(spark):
