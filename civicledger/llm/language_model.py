@@ -30,8 +30,8 @@ ROUNDS = 6
 FREQUENT_WORDS = 65_000
 FREQUENT_WORD_BYTES = 64
 COUNTED_WORDS = 500_000
-SEGMENT = 64
-SEGMENTS_AT_ONCE = 2048
+SEGMENT = 512
+SYMBOLS_AT_ONCE = 1 << 18
 END = b""
 
 
@@ -86,16 +86,16 @@ class HiddenMarkovModel:
     def expected_counts(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Sums over whole texts of symbols: first states, transitions and emissions.
 
-        Texts are cut in segments that are worked on side by side. What the rest
-        of its text says about a segment comes in at both ends.
+        Long texts are cut in segments, and all are worked on side by side. What the
+        rest of its text says about a segment comes in at both ends.
         """
-        segments, first = _segments(texts)
-        before, ended, behind = self._borders(segments, first)
+        segments, lengths, first = _segments(texts)
+        emit = self.emit.astype(np.float32)
+        before, ended, behind = self._borders(segments, lengths, first, emit)
         begins = np.empty_like(before)
         moves, emissions = np.zeros((len(self.start),) * 2), np.zeros_like(self.emit)
-        for at in range(0, len(segments), SEGMENTS_AT_ONCE):
-            part = slice(at, at + SEGMENTS_AT_ONCE)
-            begins[part], inner, emitted = self._within(segments[part], before[part], behind[part])
+        for part in _alike(lengths, np.arange(len(segments))):
+            begins[part], inner, emitted = self._within(segments[part, :lengths[part[0]]], before[part], behind[part], emit)
             moves += inner
             emissions += emitted
         # Moves from one segment's last word to the next one's first.
@@ -103,22 +103,24 @@ class HiddenMarkovModel:
         moves += ended[on - 1].T @ (begins[on] / (ended[on - 1] @ self.follow)) * self.follow
         return begins[first].sum(axis=0), moves, emissions
 
-    def _borders(self, segments: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _borders(self, segments: np.ndarray, lengths: np.ndarray, first: np.ndarray,
+                 emit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """State probabilities before a segment's first word and at its last, given the text so far, and the
         weight that the rest of the text gives each state at its last word."""
         states = len(self.start)
         follow = self.follow.astype(np.float32)
         passed = np.empty((len(segments), states, states), np.float32)
-        for at in range(0, len(segments), SEGMENTS_AT_ONCE):
-            part = segments[at:at + SEGMENTS_AT_ONCE]
-            emitted = self.emit[part.T].astype(np.float32)
+        # Texts of one segment have no borders inside.
+        for rows in _alike(lengths, np.flatnonzero(~(first & np.append(first[1:], True)))):
+            part = segments[rows, :lengths[rows[0]]]
+            emitted = emit[part.T]
             emitted[(part < 0).T] = 1.0
             # From each state before the segment to each state at its end.
             way = np.eye(states, dtype=np.float32) * emitted[0][:, None, :]
             for t in range(1, part.shape[1]):
                 way = (way.reshape(-1, states) @ follow).reshape(way.shape) * emitted[t][:, None, :]
                 way /= way.sum(axis=(1, 2), keepdims=True)
-            passed[at:at + SEGMENTS_AT_ONCE] = way
+            passed[rows] = way
         starts = np.flatnonzero(first)
         sizes = np.diff(np.append(starts, len(segments)))
         before = np.tile(self.start, (len(segments), 1))
@@ -136,11 +138,12 @@ class HiddenMarkovModel:
             behind[here - 1] = weight / weight.sum(axis=1, keepdims=True)
         return before, ended, behind
 
-    def _within(self, segments: np.ndarray, before: np.ndarray, behind: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _within(self, segments: np.ndarray, before: np.ndarray, behind: np.ndarray,
+                emit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each segment's states at its first word, and sums of its transitions and emissions; padding is symbol -1."""
         steps, states = segments.shape[1], len(self.start)
         real = (segments >= 0).T
-        emitted = self.emit[segments.T].astype(np.float32)
+        emitted = emit[segments.T]
         emitted[~real] = 1.0
         follow = self.follow.astype(np.float32)
         ahead = np.empty((steps, len(segments), states), np.float32)
@@ -168,17 +171,28 @@ class HiddenMarkovModel:
         return seen[0], moves, emissions
 
 
-def _segments(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Texts cut in rows of ``SEGMENT`` symbols, padded with -1, and which rows begin a text."""
-    rows = [-(-len(t) // SEGMENT) for t in texts]
-    first = np.zeros(sum(rows), bool)
-    first[np.cumsum([0] + rows[:-1])[:len(rows)]] = True
+def _segments(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Texts cut in rows of up to ``SEGMENT`` symbols, padded with -1; the rows' lengths; which rows begin a text."""
+    sizes = np.array([len(t) for t in texts])
+    rows = -(-sizes // SEGMENT)
+    ends = np.cumsum(rows)
+    first = np.zeros(ends[-1], bool)
+    first[ends - rows] = True
+    lengths = np.full(len(first), SEGMENT)
+    lengths[ends - 1] = sizes - (rows - 1) * SEGMENT
     out = np.full((len(first), SEGMENT), -1, np.int32)
-    at = 0
-    for text, n in zip(texts, rows):
-        out[at:at + n].reshape(-1)[:len(text)] = text
-        at += n
-    return out, first
+    for text, end, n in zip(texts, ends, rows):
+        out[end - n:end].reshape(-1)[:len(text)] = text
+    return out, lengths, first
+
+
+def _alike(lengths: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
+    """``rows``, the longest first, in groups that hold up to ``SYMBOLS_AT_ONCE`` symbols with their padding."""
+    rows = rows[np.argsort(-lengths[rows], kind="stable")]
+    while len(rows):
+        n = max(1, SYMBOLS_AT_ONCE // int(lengths[rows[0]]))
+        yield rows[:n]
+        rows = rows[n:]
 
 
 def train(texts: DataFrame, frequencies: np.ndarray, states: int = STATES, rounds: int = ROUNDS) -> HiddenMarkovModel:

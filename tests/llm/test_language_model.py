@@ -32,7 +32,7 @@ def path_weights(model, text):
 @pytest.mark.parametrize("segment", [1, 2, 64])
 def test_likelihood_and_counts_sum_over_all_paths(monkeypatch, segment):
     monkeypatch.setattr(language_model, "SEGMENT", segment)
-    monkeypatch.setattr(language_model, "SEGMENTS_AT_ONCE", 3)
+    monkeypatch.setattr(language_model, "SYMBOLS_AT_ONCE", 3)
     model = some_model()
     texts = [[0, 1, 4, 2], [3], [2, 2, 1, 0, 4, 3, 1], [1, 0]]
     got = model.log10_likelihood(np.concatenate(texts), np.array([len(t) for t in texts]))
