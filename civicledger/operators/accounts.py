@@ -138,8 +138,8 @@ def contest_fundraising(transactions: DataFrame, filings: DataFrame, filers: Dat
         F.col("filerNid").alias("filer_nid")).agg(
             F.sum(F.when(form != settings.expenditure_form, amount)).alias("_raised"),
             F.sum(F.when(form == settings.expenditure_form, amount)).alias("_spent"))
-    money = flatten_filers(filers, settings).join(totals, "filer_nid")
-    sums = candidates.join(money, "filer_id", "left").groupBy("election_year", "office", "candidate").agg(
+    committees = flatten_filers(filers, settings).join(totals, "filer_nid")
+    sums = candidates.join(committees, "filer_id", "left").groupBy("election_year", "office", "candidate").agg(
         money(F.col("_raised")).alias("raised"), money(F.col("_spent")).alias("spent"))
     contest = Window.partitionBy("election_year", "office")
     total = F.sum("raised").over(contest)
