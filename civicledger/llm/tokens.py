@@ -13,6 +13,7 @@ import os
 import re
 from array import array
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ CACHE_WORDS = 1_000_000
 CACHED_LENGTH = 64
 FIRST = "\0"  # marks a text's first word, which has no space before it
 BREAK = "\1"  # stands between words that are encoded together
+MARKS = punctuation.replace("'", "")  # an apostrophe belongs to the letters after it
+LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 
 
 class TextEncoder:
@@ -46,11 +49,43 @@ class TextEncoder:
         self._drops_space = np.array_equal(one, two)
         alone = self._encode([" a"])[0]
         self._break = np.frombuffer(self._encode([f" a {BREAK} a"])[0][len(alone):-len(alone)], "<u4")
+        self._merge = self._tokenizer.model.tokenize
+        self._cuts_marks = self._drops_space and self._learn_writing()
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in encoded]
 
+    def _learn_writing(self) -> bool:
+        """Note how the vocabulary writes each letter and mark before it merges them.
+
+        True if that is all it does to letters with marks after them, besides cutting the two apart.
+        """
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is None or splitter is None:
+            return False
+        self._written = {ord(c): "".join(part for part, _ in splitter.pre_tokenize_str(normalizer.normalize_str(c)))
+                         for c in LETTERS + MARKS}
+        return self._encode([LETTERS + MARKS])[0] == self._merged(LETTERS) + self._merged(MARKS)
+
+    def _merged(self, part: str) -> bytes:
+        """Ids of letters, or of marks, merged as they are written."""
+        return array("I", [token.id for token in self._merge(part.translate(self._written))]).tobytes()
+
+    def _plain_words(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of those words that are Latin letters, or such letters and then marks: most words of most texts."""
+        parts = {"": b""}
+        out = {}
+        for word in words:
+            letters = word.rstrip(MARKS)
+            if letters.isalpha() and (letters.isascii() or max(letters) <= LETTERS[-1]):
+                marks = word[len(letters):]
+                for part in (letters, marks):
+                    if part not in parts:
+                        parts[part] = self._merged(part)
+                out[word] = parts[letters] + parts[marks]
+        return out
+
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """Ids of words that each begin with white space and hold no ``BREAK``, many at a time."""
         out: list[bytes] = []
@@ -83,7 +118,9 @@ class TextEncoder:
         words = coded.dictionary.to_pylist()
         known = self._words
         new = [w for w in words if w not in known]
-        fresh = dict(zip(new, self._spell(new)))
+        fresh = self._plain_words(new) if self._cuts_marks else {}
+        rest = [w for w in new if w not in fresh]
+        fresh.update(zip(rest, self._spell(rest)))
         found = [fresh[w] if w in fresh else known[w] for w in words]
         known.update((w, ids) for w, ids in fresh.items() if len(w) <= CACHED_LENGTH)
 
