@@ -18,7 +18,7 @@ from civicledger.config import DEFAULT, Settings
 from civicledger.operators import ledger as L
 from civicledger.operators.flatten import complete_transactions, conform_roster, flatten_filers, flatten_filings
 from civicledger.operators.lookups import last_filing_deadline
-from civicledger.operators.periods import newer_cover, newness, periodic_filings, running_totals
+from civicledger.operators.periods import day_owners, newer_cover, newness, periodic_filings, running_totals
 from civicledger.operators.reconcile import mark_reconciled, owned_runs, reconcile_transactions, transaction_day
 
 MONEY = "decimal(28,2)"
@@ -189,8 +189,8 @@ def late_contribution_follow_up(transactions: DataFrame, filings: DataFrame, lat
     late = transactions.where(F.col("calTransactionType") == late_form).distinct().select(
         "*", F.col("filerNid").alias("_filer"), transaction_day().alias("_day"), F.col("calculatedAmount").alias("_amount"),
         name.alias("_name")).where("_day is not null")
-    covered = runs.select(F.col("filer_nid").alias("_filer"), F.explode(F.sequence("lo", "hi")).alias("_day"),
-                          F.lit(True).alias("_covered"))
+    covered = day_owners(runs, late.select(F.col("_filer").alias("filer_nid"), F.col("_day").alias("day"))).select(
+        F.col("filer_nid").alias("_filer"), F.col("day").alias("_day"), F.lit(True).alias("_covered"))
     found = late.join(seen.withColumn("_seen", F.lit(True)), keys, "left").join(covered, ["_filer", "_day"], "left")
     status = F.when(F.col("_seen"), "confirmed").when(F.col("_covered"), "missing").otherwise("pending")
     return found.select(F.col("filerNid").alias("filer_nid"), F.col("filingNid").alias("filing_nid"),

@@ -284,6 +284,20 @@ def period_ownership(periods: DataFrame, filer: str = "filer_nid", filing: str =
     )
 
 
+def day_owners(runs: DataFrame, days: DataFrame) -> DataFrame:
+    """The owner of each day of ``days``: ``filer_nid``, ``day``, ``owner_filing_nid``; days nobody owns have no row.
+
+    ``runs`` are those of :func:`period_ownership`. They are looked up by
+    their power-of-two blocks, one equi-join however long a run is.
+    """
+    valid = _valid_periods(runs, "filer_nid", "lo", "hi", F.col("filing_nid"))
+    blocks = _canonical_blocks(valid).select("filer_nid", "_level", "_block", F.col("_key").alias("owner_filing_nid"))
+    asked = days.select("filer_nid", "day").where("day is not null").distinct().withColumn(
+        "_level", F.explode(F.sequence(F.lit(0), F.lit(_LEVELS - 1)))).withColumn(
+            "_block", _shr(_day_number(F.col("day")), F.col("_level")))
+    return asked.join(blocks, ["filer_nid", "_level", "_block"]).select("filer_nid", "day", "owner_filing_nid")
+
+
 def reporting_gaps(periods: DataFrame, filer: str = "filer_nid", start: str = "from_date",
                    end: str = "thru_date") -> DataFrame:
     """Runs of days no period covers, strictly between a filer's first and last covered day.

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from civicledger import functions as X
 from civicledger.config import DEFAULT, Settings
 from civicledger.operators.flatten import complete_transactions
-from civicledger.operators.periods import period_ownership, periodic_filings
+from civicledger.operators.periods import day_owners, period_ownership, periodic_filings
 
 RAW_TRANSACTION_COLUMNS = ("filingNid", "filerNid", "allNames", "calculatedAmount", "calTransactionType",
                            "transaction", "addresses")
@@ -82,8 +82,8 @@ def dropped_by_reconciliation(transactions: DataFrame, filings: DataFrame,
     dropped = mark_reconciled(transactions, runs, settings).where(~F.col("_kept"))
     periodic_ids = periods.select(F.col("filing_nid").alias("_periodic")).distinct()
     # A day has one owner, so looking days up costs one match per line however many runs the filer has.
-    owners = runs.select(F.col("filer_nid").alias("_owner_filer"), F.col("filing_nid").alias("owner_filing_nid"),
-                         F.explode(F.sequence("lo", "hi")).alias("_owner_day"))
+    owners = day_owners(runs, dropped.select(F.col("filerNid").alias("filer_nid"), F.col("_day").alias("day"))).select(
+        F.col("filer_nid").alias("_owner_filer"), F.col("day").alias("_owner_day"), "owner_filing_nid")
     with_info = (
         dropped.join(periodic_ids, F.col("filingNid") == F.col("_periodic"), "left")
         .join(owners, (F.col("filerNid") == F.col("_owner_filer")) & (F.col("_day") == F.col("_owner_day")), "left")
