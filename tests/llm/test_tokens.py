@@ -26,7 +26,7 @@ def plain_ids(name, text):
 
 @pytest.mark.parametrize("name", FILES)
 @settings(max_examples=400, deadline=None)
-@given(text=st.text(st.sampled_from("ab'sT. \n\n  \t\r \x1ćé1ΣΑ漢"), max_size=40))
+@given(text=st.text(st.sampled_from("ab'sT. \n\n  \t\r \x1ćé1ΣΑ漢ÉñßµºŸ×$#_-<|"), max_size=40))
 def test_word_by_word_equals_whole_text(name, text):
     encoder = encoder_for(read_definition(path_of(name)))
     reference = _reference(name)
