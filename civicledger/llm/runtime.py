@@ -7,6 +7,7 @@ import tempfile
 import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from civicledger.session import scratch_path
 
 _PACKAGE = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 _shipped: set[str] = set()
+_shipping = Lock()  # jobs may be started from several threads
 
 
 def ship_code(spark: SparkSession) -> None:
@@ -24,16 +26,17 @@ def ship_code(spark: SparkSession) -> None:
     what a worker caches in a module (encoded words, say) lasts from task to task.
     """
     context = spark.sparkContext
-    if context.applicationId in _shipped:
-        return
-    archive = os.path.join(tempfile.mkdtemp(prefix="civicledger-code-"), "civicledger_code.zip")
-    with zipfile.ZipFile(archive, "w") as out:
-        for folder in ("", "llm"):
-            for name in sorted(os.listdir(os.path.join(_PACKAGE, folder))):
-                if name.endswith(".py"):
-                    out.write(os.path.join(_PACKAGE, folder, name), os.path.join("civicledger", folder, name))
-    context.addPyFile(archive)
-    _shipped.add(context.applicationId)
+    with _shipping:
+        if context.applicationId in _shipped:
+            return
+        archive = os.path.join(tempfile.mkdtemp(prefix="civicledger-code-"), "civicledger_code.zip")
+        with zipfile.ZipFile(archive, "w") as out:
+            for folder in ("", "llm"):
+                for name in sorted(os.listdir(os.path.join(_PACKAGE, folder))):
+                    if name.endswith(".py"):
+                        out.write(os.path.join(_PACKAGE, folder, name), os.path.join("civicledger", folder, name))
+        context.addPyFile(archive)
+        _shipped.add(context.applicationId)
 
 
 def parts_of(batches: Iterator[pa.RecordBatch], rows: int = 2048) -> Iterator[pa.RecordBatch]:
