@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from civicledger.operators.reconcile import reconcile_transactions
 from civicledger.operators.reports import committee_contribution_totals
 from civicledger.plans.publish import build_contributions
-from civicledger.streaming import FilingSnapshot, IncrementalPublisher, Lookups, envelope
+from civicledger.streaming import FilingSnapshot, IncrementalPublisher, Lookups, envelope, start_stream
 from civicledger.streaming.incremental import bucket_of
 from tests.builders import filing, frames, line, roster_row
 
@@ -61,6 +61,18 @@ def test_a_batch_reads_only_the_buckets_of_its_committees(spark):
     assert "b-N3" in kept and "a-N3" not in kept
 
 
+def test_a_backlog_is_taken_in_one_batch(spark, tmp_path):
+    rows = frames(spark, filings=[filing(f"A{i}", "N1", 460, "2024-01-01", "2024-03-31", f"2024-04-1{i}") for i in range(3)],
+                  lines=[line(f"A{i}", "N1", f"a{i}", "2024-03-15", "F460A", amount="5") for i in range(3)])
+    for i in range(3):
+        rows["filings"].where(F.col("filingNid") == f"A{i}").coalesce(1).write.mode("append").parquet(f"{tmp_path}/filings")
+        rows["transactions"].where(F.col("filingNid") == f"A{i}").coalesce(1).write.mode("append").parquet(f"{tmp_path}/lines")
+    query, pub = start_stream(spark, f"{tmp_path}/filings", f"{tmp_path}/lines", f"{tmp_path}/state", f"{tmp_path}/checkpoint", 4)
+    query.awaitTermination()
+    assert [p.name for p in (tmp_path / "state/raw_lines").glob("batch=*")] == ["batch=0"]
+    assert _ids(pub.reconciled()) == ["a2"]
+
+
 @pytest.mark.parametrize("lines_first", [True, False])
 def test_lines_that_name_another_committee_than_their_filing(spark, lines_first):
     state = tempfile.mkdtemp(prefix="civicledger-stream-")
