@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from civicledger.config import DEFAULT_AS_OF
 from civicledger.operators import ledger as L
 from civicledger.operators import reports as Q
+from civicledger.scratch import BRIEF_SHUFFLES, more_partitions, settings
 from civicledger.session import scratch_path
 from civicledger.sinks.files import write_csv
 from civicledger.sinks.publish import publish_keeping_previous
@@ -31,28 +32,30 @@ def expenditures(spark: SparkSession, root: str) -> DataFrame:
     return L.expenditures(ledger(spark, root))
 
 
-def _published(table: DataFrame, name: str, out: str | None) -> DataFrame:
+def _published(table: DataFrame, name: str, root: str, out: str | None) -> DataFrame:
     """Publish ``table`` as ``name``, keeping the previous version, and read it back."""
     spark = table.sparkSession
     path = f"{out or scratch_path(spark, 'published')}/{name}"
-    publish_keeping_previous(table, path, write_csv)
+    lines = Tables(spark, root).stored_bytes("v2_transactions")
+    with settings(spark, BRIEF_SHUFFLES | more_partitions(spark, lines)):
+        publish_keeping_previous(table, path, write_csv)
     return read_typed_csv(spark, path, table.schema, date_format="yyyy-MM-dd")
 
 
 def build_ledger(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Publish every roster committee joined to its filers, filings, reconciled lines and expenditure types."""
-    return _published(ledger(spark, root), "ledger", out)
+    return _published(ledger(spark, root), "ledger", root, out)
 
 
 def build_contributions(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF,
                         out: str | None = None) -> DataFrame:
     """Publish the contributions table, with a header, and return what was written."""
-    return _published(contributions(spark, root, as_of), "contributions", out)
+    return _published(contributions(spark, root, as_of), "contributions", root, out)
 
 
 def build_expenditures(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Publish the expenditures table, with a header, and return what was written."""
-    return _published(expenditures(spark, root), "expenditures", out)
+    return _published(expenditures(spark, root), "expenditures", root, out)
 
 
 def regular_contributions(spark: SparkSession, root: str) -> DataFrame:
