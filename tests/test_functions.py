@@ -94,3 +94,13 @@ def test_chain_roots_with_cycle_and_dangling(spark):
     assert got["1"] == ("1", 0, False) and got["2"] == ("1", 1, False) and got["3"] == ("1", 2, False)
     assert got["4"] == ("4", 0, True)
     assert got["5"][0] is None and got["6"][0] is None and got["7"][0] is None and got["8"][0] is None
+
+
+def test_strip_removes_all_unicode_white_space_and_nothing_else(spark, capsys):
+    spaces = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2005\u200a\u2028\u2029\u202f\u205f\u3000"
+    texts = [None, "", spaces, "a", *(f"{c}a {c} b{c}{c}" for c in spaces), "\u200ba\u200b", "\x1ca\ufeff"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", X.strip(F.col("t")).alias("s"))
+    for t, s in df.collect():
+        assert s == (t if t is None else t.strip(spaces))
+    df.explain()
+    assert "regexp" not in capsys.readouterr().out
