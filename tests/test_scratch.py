@@ -17,7 +17,7 @@ def test_partitions_grow_with_the_input(spark):
     assert spark.conf.get(PARTITIONS) == str(few)
 
 
-@pytest.mark.parametrize("job", [accounts.publication_audit, accounts.reported_total_history])
+@pytest.mark.parametrize("job", [accounts.publication_audit, accounts.reported_total_history, accounts.publication_changes])
 def test_reports_are_read_back_without_another_shuffle(spark, data_root, job, capsys):
     job(spark, f"{data_root}/sf0.001").explain()
     assert "Exchange" not in capsys.readouterr().out
