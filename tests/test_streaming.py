@@ -2,6 +2,7 @@
 
 import datetime as dt
 import tempfile
+import threading
 from pathlib import Path
 
 import pytest
@@ -61,6 +62,28 @@ def test_a_batch_reads_only_the_buckets_of_its_committees(spark):
     assert "b-N3" in kept and "a-N3" not in kept
 
 
+def test_owned_days_do_not_wait_for_lines_to_be_stored(spark, tmp_path, monkeypatch):
+    runs_stored = threading.Event()
+    append, replace = IncrementalPublisher._append, IncrementalPublisher._replace
+
+    def append_lines_last(self, name, *args):
+        assert name != "raw_lines" or runs_stored.wait(60)
+        append(self, name, *args)
+
+    def replace_and_tell(self, name, *args):
+        replace(self, name, *args)
+        if name == "runs":
+            runs_stored.set()
+
+    monkeypatch.setattr(IncrementalPublisher, "_append", append_lines_last)
+    monkeypatch.setattr(IncrementalPublisher, "_replace", replace_and_tell)
+    pub = IncrementalPublisher(spark, str(tmp_path), buckets=4)
+    rows = frames(spark, filings=[filing("A", "N1", 460, "2024-01-01", "2024-03-31", "2024-04-10")],
+                  lines=[line("A", "N1", "a", "2024-03-15", "F460A", amount="5")])
+    pub.process(envelope(rows["filings"], rows["transactions"]), 0)
+    assert _ids(pub.reconciled()) == ["a"]
+
+
 def test_a_backlog_is_taken_in_one_batch(spark, tmp_path):
     rows = frames(spark, filings=[filing(f"A{i}", "N1", 460, "2024-01-01", "2024-03-31", f"2024-04-1{i}") for i in range(3)],
                   lines=[line(f"A{i}", "N1", f"a{i}", "2024-03-15", "F460A", amount="5") for i in range(3)])
