@@ -9,10 +9,12 @@ runs, and texts with other white space are encoded in one piece.
 
 from __future__ import annotations
 
+import codecs
 import os
 import re
 from array import array
 from functools import lru_cache
+from itertools import chain, repeat
 from string import punctuation
 
 import numpy as np
@@ -24,10 +26,18 @@ _OTHER_SPACE = re.compile(r"[^\S \n]").search
 _ANY_SPACE = re.compile(r"\s").search
 CACHE_WORDS = 1_000_000
 CACHED_LENGTH = 64
+CHARACTERS_AT_ONCE = 1 << 22
 FIRST = "\0"  # marks a text's first word, which has no space before it
 BREAK = "\1"  # stands between words that are encoded together
 MARKS = punctuation.replace("'", "")  # an apostrophe belongs to the letters after it
 LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+DIGITS = "0123456789"
+_PLAIN = re.compile(f"\n?[{LETTERS}{DIGITS}{re.escape(MARKS)}]+").fullmatch
+_PARTS = re.compile(f" ?[{LETTERS}]+| ?[{DIGITS}]+| ?[{re.escape(MARKS)}]+|\n").findall
+# How byte-level vocabularies write each byte: a printable one as itself, the others by the characters from 256 on.
+_PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_HIDDEN = [b for b in range(256) if b not in _PRINTED]
+BYTES = "".join(chr(b) if b in _PRINTED else chr(256 + _HIDDEN.index(b)) for b in range(256))
 
 
 class TextEncoder:
@@ -43,14 +53,25 @@ class TextEncoder:
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
-        self._words: dict[str, bytes | None] = {}
         self._cached_words = cached_words
+        self._forget()
         one, two = (np.frombuffer(self._encode([text])[0], "<u4") for text in (f" a {BREAK} a", f" a  {BREAK} a"))
         self._drops_space = np.array_equal(one, two)
         alone = self._encode([" a"])[0]
         self._break = np.frombuffer(self._encode([f" a {BREAK} a"])[0][len(alone):-len(alone)], "<u4")
         self._merge = self._tokenizer.model.tokenize
         self._cuts_marks = self._drops_space and self._learn_writing()
+        self._cuts_kinds = not self._drops_space and self._learn_openings()
+
+    def _forget(self) -> None:
+        """Start without known words: each has a number, under which lie its first id's place and how many it has.
+
+        The number of ids is -1 where a word's neighbours could change them.
+        """
+        self._words: dict[str, int] = {}
+        self._ids = np.zeros(0, np.uint32)
+        self._at = np.zeros(0, np.int64)
+        self._sizes = np.zeros(0, np.int64)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -68,6 +89,23 @@ class TextEncoder:
                          for c in LETTERS + MARKS}
         return self._encode([LETTERS + MARKS])[0] == self._merged(LETTERS) + self._merged(MARKS)
 
+    def _learn_openings(self) -> bool:
+        """Note which ids begin with a space or line end, so that words encoded in a row can be told apart.
+
+        True if the vocabulary cuts letters, digits and marks apart and writes each byte as one character.
+        """
+        vocabulary = self._tokenizer.get_vocab()
+        self._opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._opens[[i for token, i in vocabulary.items() if token[0] in (BYTES[ord(" ")], BYTES[ord("\n")])]] = True
+        sample = [before + word for before in " \n" for word in (LETTERS, MARKS, DIGITS, f"a{MARKS}1a1{MARKS}a", *LETTERS, *MARKS)]
+        return self._tokenizer.normalizer is None and self._cut_and_merged(sample).tobytes() == b"".join(self._encode(sample))
+
+    def _cut_and_merged(self, words: list[str]) -> np.ndarray:
+        """Ids of words in a row, each a space or line end and then Latin letters, digits and marks."""
+        parts = "\t".join(_PARTS("".join(words))).encode()
+        written = codecs.charmap_decode(parts, "strict", BYTES)[0].split(BYTES[ord("\t")])
+        return np.array([token.id for part in written for token in self._merge(part)], np.uint32)
+
     def _merged(self, part: str) -> bytes:
         """Ids of letters, or of marks, merged as they are written."""
         return array("I", [token.id for token in self._merge(part.translate(self._written))]).tobytes()
@@ -106,41 +144,80 @@ class TextEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a null is an empty text."""
-        texts = [text or "" for text in texts]
-        if len(self._words) > self._cached_words:
-            self._words.clear()
+        out: list[bytes] = []
+        part: list[str] = []
+        size = 0
+        for text in texts:
+            part.append(text or "")
+            size += len(part[-1])
+            if size > CHARACTERS_AT_ONCE:
+                out += self._encode_texts(part)
+                part, size = [], 0
+        return out + self._encode_texts(part)
+
+    def _encode_texts(self, texts: list[str]) -> list[bytes]:
+        if len(self._sizes) > self._cached_words:
+            self._forget()
         if self._drops_space:
             lists = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+            words = lists.flatten().to_numpy(zero_copy_only=False).tolist()
+            bounds = lists.offsets.to_numpy()
         else:
-            marked = pa.array([FIRST + text for text in texts], pa.large_string())
-            lists = pc.split_pattern(pc.replace_substring(marked, "\n", " \n"), " ")
-        coded = lists.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
+            split = [(FIRST + text).replace("\n", " \n").split(" ") for text in texts]
+            words = list(chain.from_iterable(split))
+            bounds = np.cumsum([0, *map(len, split)])
         known = self._words
-        new = [w for w in words if w not in known]
-        fresh = self._plain_words(new) if self._cuts_marks else {}
-        rest = [w for w in new if w not in fresh]
-        fresh.update(zip(rest, self._spell(rest)))
-        found = [fresh[w] if w in fresh else known[w] for w in words]
-        known.update((w, ids) for w, ids in fresh.items() if len(w) <= CACHED_LENGTH)
-
-        # Lay out the ids of all texts at once: each word's ids, from where they lie among the distinct words'.
-        sizes = np.array([len(ids) // 4 if ids is not None else -1 for ids in found], np.int64)
-        pool = np.frombuffer(b"".join(ids for ids in found if ids), "<u4")
-        at = np.cumsum(np.maximum(sizes, 0)) - np.maximum(sizes, 0)
-        order = coded.indices.to_numpy()
-        counts = sizes[order]
-        ends = np.append(0, np.cumsum(np.maximum(counts, 0)))
-        shifts = np.repeat(at[order] - ends[:-1], np.maximum(counts, 0))
-        data = pool[shifts + np.arange(len(shifts))].tobytes()
-        bounds = lists.offsets.to_numpy() - lists.offsets[0].as_py()
-        unclear = np.append(0, np.cumsum(counts < 0))[bounds]
-        places = (4 * ends[bounds]).tolist()
-        out = [data[a:b] for a, b in zip(places, places[1:])]
-        for i in np.flatnonzero(np.diff(unclear)).tolist():
+        numbers = np.fromiter(map(known.get, words, repeat(-1)), np.int64, len(words))
+        missing = np.flatnonzero(numbers < 0)
+        if len(missing):
+            new = [words[i] for i in missing.tolist()]
+            self._learn(list(dict.fromkeys(new)))
+            numbers[missing] = np.fromiter(map(known.__getitem__, new), np.int64, len(new))
+            for word in new:
+                if len(word) > CACHED_LENGTH:
+                    known.pop(word, None)
+
+        # Lay out the ids of all texts at once: each word's ids, from where they lie among the known words'.
+        sizes = self._sizes[numbers]
+        counts = np.maximum(sizes, 0)
+        ends = np.append(0, np.cumsum(counts))
+        places = np.repeat(self._at[numbers] - ends[:-1], counts)
+        places += np.arange(len(places))
+        data = self._ids[places].tobytes()
+        unclear = np.append(0, np.cumsum(sizes < 0))[bounds]
+        stops = (4 * ends[bounds]).tolist()
+        out = [data[a:b] for a, b in zip(stops, stops[1:])]
+        whole = np.diff(unclear) > 0
+        if not self._drops_space:
+            whole |= np.fromiter((FIRST in text for text in texts), bool, len(texts))
+        for i in np.flatnonzero(whole).tolist():
             out[i] = self._with_runs_of_space(texts[i])
         return out
 
+    def _learn(self, words: list[str]) -> None:
+        """Number new words and keep their ids."""
+        ids, sizes = [self._ids], [self._sizes]
+        rest = words
+        if self._cuts_kinds:
+            plain, rest = [], []
+            for w in words:
+                (plain if _PLAIN(w) else rest).append(w)
+            words = plain + rest
+            for first in range(0, len(plain), 1000):
+                part = [w if w[0] == "\n" else " " + w for w in plain[first:first + 1000]]
+                ids.append(self._cut_and_merged(part))
+                sizes.append(np.diff(np.flatnonzero(self._opens[ids[-1]]), append=len(ids[-1])))
+        fresh = self._plain_words(rest) if self._cuts_marks else {}
+        others = [w for w in rest if w not in fresh]
+        fresh.update(zip(others, self._spell(others)))
+        found = [fresh[w] for w in rest]
+        ids.append(np.frombuffer(b"".join(filter(None, found)), np.uint32))
+        sizes.append(np.array([-1 if f is None else len(f) // 4 for f in found], np.int64))
+        self._words.update(zip(words, range(len(self._sizes), len(self._sizes) + len(words))))
+        self._ids, self._sizes = np.concatenate(ids), np.concatenate(sizes)
+        counts = np.maximum(self._sizes, 0)
+        self._at = np.cumsum(counts) - counts
+
     def _spell(self, words: list[str]) -> list[bytes | None]:
         """Ids of words as ``encode`` splits them; none where neighbours could change them."""
         if self._drops_space:

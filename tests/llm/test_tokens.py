@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from civicledger.llm.packing import pack_documents, pack_lengths
 from civicledger.llm.token_files import decode_block, encode_block, read_token_files, write_token_files
-from civicledger.llm.tokens import encoder_for, read_definition
+from civicledger.llm.tokens import TextEncoder, encoder_for, read_definition
 from tests.llm.rows import ODD_TEXTS, no_documents, odd_documents
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
@@ -34,6 +34,26 @@ def test_word_by_word_equals_whole_text(name, text):
         text, add_special_tokens=False).ids
 
 
+def test_texts_with_zero_bytes_and_texts_of_many_batches(monkeypatch):
+    monkeypatch.setattr("civicledger.llm.tokens.CHARACTERS_AT_ONCE", 50)
+    texts = ["a \0b c", "\0a \0\0", None, "", *(f"word{i} Élan{i % 7},\nnext#{i}" for i in range(200)), "x" * 300, "x" * 300 + " y"]
+    for name in FILES:
+        encoder = TextEncoder(read_definition(path_of(name)), cached_words=100)
+        expected = [_reference(name).encode(t or "", add_special_tokens=False).ids for t in texts]
+        for _ in range(2):
+            assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == expected
+
+
+def test_each_new_word_is_merged_without_splitting_texts_again():
+    """Splitting and aligning take longer than merging, so words of letters, digits and marks must not go through them."""
+    encoder = TextEncoder(read_definition(path_of("byte_bpe_50k.json")))
+    asked = []
+    encoder._encode = lambda texts: asked.extend(texts) or [b""] * len(texts)
+    encoder._encode_words = encoder._encode
+    encoder.encode(["first second, third#\nÉté 12 a-b", "first other"])
+    assert asked == ["first"]
+
+
 _loaded = {}
 
 
