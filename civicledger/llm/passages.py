@@ -34,6 +34,7 @@ SHINGLE = 5
 STRETCH = 3
 LONG_STRETCH = 7
 SLICES = 4
+TEXTS_AT_ONCE = 128  # so that a processor's cache holds their hashes
 SKIP_COST = 0.05
 LONGEST_SKIP = 30
 MARGIN = 50
@@ -61,17 +62,23 @@ def _mixed(parts: list[np.ndarray]) -> np.ndarray:
 
 
 def _smallest(hashes: np.ndarray, stretch: int) -> np.ndarray:
-    """Places of the hashes that are smallest in any ``stretch`` of them."""
-    n = len(hashes) - stretch + 1
-    if n < 1:
-        return np.zeros(0, np.int64)
-    least = hashes[:n].copy()
-    for i in range(1, stretch):
-        np.minimum(least, hashes[i:i + n], out=least)
-    most = np.zeros(len(hashes), np.uint64)
-    for i in range(stretch):
-        np.maximum(most[i:i + n], least, out=most[i:i + n])
-    return np.flatnonzero(most == hashes)
+    """Places of the hashes that are smallest in any ``stretch`` of them, which may reach over either end."""
+    room = np.full(stretch - 1, np.iinfo(np.uint64).max)
+    least = np.concatenate([room, hashes, room])
+    for shift in _shifts(stretch):
+        least = np.minimum(least[:-shift], least[shift:])
+    for shift in _shifts(stretch):
+        least = np.maximum(least[:-shift], least[shift:])
+    return np.flatnonzero(least == hashes)
+
+
+def _shifts(stretch: int) -> list[int]:
+    """By how much to shift values again and again, so that each meets those of a whole stretch."""
+    out, size = [], 1
+    while size < stretch:
+        out.append(min(size, stretch - size))
+        size += out[-1]
+    return out
 
 
 def seeds(codes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -82,7 +89,8 @@ def seeds(codes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     if len(codes) < LEAST_PIECE:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
     n = len(codes) - SHINGLE + 1
-    short = _mixed([codes[i:i + n].astype(np.uint64) for i in range(SHINGLE)])
+    wide = codes.astype(np.uint64)
+    short = _mixed([wide[i:i + n] for i in range(SHINGLE)])
     n = len(codes) - LEAST_PIECE + 1
     long = _mixed([short[i:i + n] for i in range(0, LEAST_PIECE, SHINGLE)])
     text = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
@@ -95,7 +103,8 @@ def seeds(codes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         chosen = hashes[at]
         new = np.append(True, (np.diff(chosen) != 0) | (np.diff(text[at]) != 0))[:len(at)]
         if words == LEAST_PIECE:  # of a run of one repeated shingle, as many as cover it, and the last
-            new |= np.append(np.diff(at // (LEAST_PIECE // 2)) != 0, True)[:len(at)] | np.append(new[1:], True)[:len(at)]
+            piece = (at - np.append(0, ends)[text[at]]) // (LEAST_PIECE // 2)
+            new |= np.append(np.diff(piece) != 0, True)[:len(at)] | np.append(new[1:], True)[:len(at)]
         found.append((chosen[new].view(np.int64), at[new], np.full(new.sum(), words == LEAST_PIECE)))
     return tuple(map(np.concatenate, zip(*found)))
 
@@ -235,7 +244,7 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, id_column: str = "
 
     def seeds_of(part: int):
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in parts_of(batches, TEXTS_AT_ONCE):
                 words = batch.column(1).to_pylist()
                 ends = np.cumsum([len(w) // 2 for w in words], dtype=np.int64)
                 found, at, long = seeds(np.frombuffer(b"".join(words), "<u2"), ends)
@@ -257,7 +266,8 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, id_column: str = "
         first = occurrences.groupBy("seed").agg(
             F.min("row").alias("source"), F.min(F.col("row") + F.col("place")).alias("source_at"), F.max("row").alias("last")).where(
                 F.col("last") > F.col("source")).drop("last")
-        slices.append(stored(occurrences.join(first, "seed").where(F.col("row") > F.col("source")).select(
+        # Most occurrences match nothing, so they are looked up and not sorted.
+        slices.append(stored(occurrences.join(first.hint("shuffle_hash"), "seed").where(F.col("row") > F.col("source")).select(
             "row", "source", (F.col("row") + F.col("place")).alias("at"), "source_at", "long"), "passage-matches")[0])
         remove_stored(docs.sparkSession, path)
     # A long match counts as two neighbouring short ones, which make a chain by themselves.
@@ -312,11 +322,12 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, id_column: str = "
     cut = cut.where(~(F.col("row_id").eqNullSafe(F.col("source_id")) & (F.col("row_hash") == F.col("source_hash"))))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts_of(batches):
             out = []
-            for i in range(batch.num_rows):
-                row, doc_id, text_hash, source_id, a, b, xs, ys, low_a, low_b = (c[i].as_py() for c in batch.columns)
-                same = align(np.frombuffer(a, "<u2"), np.frombuffer(b, "<u2"), np.array(xs) - low_a, np.array(ys) - low_b)
+            matched = [np.split(c.flatten().to_numpy(), c.offsets.to_numpy()[1:-1] - c.offsets[0].as_py()) for c in batch.columns[6:8]]
+            plain = [c.to_pylist() for c in batch.columns[:6] + batch.columns[8:]]
+            for row, doc_id, text_hash, source_id, a, b, low_a, low_b, xs, ys in zip(*plain, *matched):
+                same = align(np.frombuffer(a, "<u2"), np.frombuffer(b, "<u2"), xs - low_a, ys - low_b)
                 out += [(row, doc_id, text_hash, source_id, s + low_a, e + low_a) for s, e in similar_stretches(same)]
             columns = list(zip(*out)) or [()] * 6
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],

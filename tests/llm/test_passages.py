@@ -6,7 +6,7 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from civicledger.llm.passages import SHINGLE, SKIP_COST, align, chains, remove_passages, repeated_passages
+from civicledger.llm.passages import SHINGLE, SKIP_COST, align, chains, remove_passages, repeated_passages, seeds
 from tests.llm.rows import ODD_TEXTS, no_documents, odd_documents
 
 
@@ -33,6 +33,18 @@ def test_best_chain(points):
         assert abs(max(map(worth, found)) - max(best)) < 1e-9
 
 
+def test_seeds_do_not_depend_on_the_texts_beside():
+    rng = np.random.default_rng(3)
+    texts = [rng.integers(0, 2**16, n).astype("<u2") for n in (20, 21, 33, 150, 64)] + [np.full(90, 7, "<u2")]
+    ends = np.cumsum([len(t) for t in texts])
+    together = sorted(zip(*(column.tolist() for column in seeds(np.concatenate(texts), ends))))
+    alone = []
+    for text, end in zip(texts, ends):
+        hashes, places, long = seeds(text, np.array([len(text)]))
+        alone += zip(hashes.tolist(), (places + end - len(text)).tolist(), long.tolist())
+    assert together == sorted(alone)
+
+
 def test_alignment_follows_insertions():
     a = np.arange(100)
     b = np.concatenate([a[:40], [900, 901, 902], a[40:70], a[72:]])
